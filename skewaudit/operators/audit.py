@@ -89,6 +89,7 @@ class AuditResult:
     pairs: DataFrame
     target: str | None
     target_status: str
+    n_columns: int = 0
 
     def distribution(self) -> DataFrame:
         return value_distribution(self.cells)
@@ -145,6 +146,7 @@ def audit(
         return AuditResult(
             empty, cols_df, empty_cells(spark), spark.createDataFrame([], "column_name string"),
             spark.createDataFrame([], "column_a string, column_b string, cramers_v double"), tgt, status,
+            len(df.columns),
         )
     needed = names + ([use_target] if use_target and use_target not in names else [])
     source = df.select(*[F.col(f"`{c}`") for c in needed])
@@ -159,7 +161,7 @@ def audit(
         pairs = spark.createDataFrame([], "column_a string, column_b string, cramers_v double")
     partners = compounding_partners(pairs, cols_df.select("column_name", "position"))
     findings = assemble_findings(cols_df, measures, partners, status)
-    return AuditResult(rank_findings(findings), cols_df, cells, measures, pairs, tgt, status)
+    return AuditResult(rank_findings(findings), cols_df, cells, measures, pairs, tgt, status, len(df.columns))
 
 
 def assemble_findings(cols_df: DataFrame, measures: DataFrame, partners: DataFrame, status: str, scope: Sequence[str] = ()) -> DataFrame:
