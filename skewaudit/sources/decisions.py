@@ -15,12 +15,12 @@ rerun after a stop neither skips nor repeats a batch.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skewaudit.sources import snapshots
 from skewaudit.sources.tables import nan_to_null
 
 KEY = "application_id"
@@ -49,41 +49,6 @@ def distinct_decisions(exports: DataFrame) -> DataFrame:
     return nan_to_null(exports).dropDuplicates()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def ingest_decisions(spark: SparkSession, exports: DataFrame, table: str) -> DataFrame:
     """Append the distinct rows of ``exports`` not yet in ``table``; return the table.
 
@@ -97,7 +62,7 @@ def ingest_decisions(spark: SparkSession, exports: DataFrame, table: str) -> Dat
     incoming = distinct_decisions(exports)
     data_path = f"{table.rstrip('/')}/data"
     log_path = f"{table.rstrip('/')}/_loaded_batches"
-    if _exists(spark, data_path):
+    if snapshots.exists(spark, data_path):
         stored = spark.read.schema(schema).parquet(data_path)
         cond = [incoming[c].eqNullSafe(stored[c]) for c in schema.names]
         fresh = incoming.join(stored, cond, "left_anti")
@@ -113,54 +78,23 @@ def ingest_decisions(spark: SparkSession, exports: DataFrame, table: str) -> Dat
 def upsert_current(
     spark: SparkSession, updates: DataFrame, table: str, version: int, note: dict | None = None
 ) -> str:
-    """Merge ``updates`` into the current table stored under ``table``; return the snapshot path.
-
-    Each merge writes a new snapshot (previous snapshot plus updates, latest
-    version per application) to a folder of its own and then records it in
-    the commit file numbered ``version``. A merge whose commit file already
-    exists is skipped, so replaying the same micro-batch changes nothing; a
-    stored version is never replaced by an older one because the merge keeps
-    the greatest ingestion time. The commit also keeps ``note`` (for example
-    the batches it applied).
+    """Merge ``updates`` into the current table under ``table``; return the snapshot path.
+
+    The new snapshot is the previous one plus the updates, reduced to the
+    latest version per application, so a stored version is never replaced by
+    an older one and replaying a change alters nothing. Committed as
+    ``version`` (see :mod:`skewaudit.sources.snapshots`).
     """
-    root = table.rstrip("/")
-    commit = f"{root}/_commits/{version:020d}.json"
-    if _exists(spark, commit):
-        return json.loads(_read_text(spark, commit))["snapshot"]
-    previous = latest_commit(spark, root)
-    schema = updates.schema
+    previous = snapshots.latest_commit(spark, table)
     merged = nan_to_null(updates)
     if previous is not None:
-        merged = spark.read.schema(schema).parquet(previous["snapshot"]).unionByName(merged)
-    snapshot = f"{root}/snapshots/{version:020d}-{uuid.uuid4().hex}"
-    latest_versions(merged).write.mode("errorifexists").parquet(snapshot)
-    _write_text(spark, commit, json.dumps({"snapshot": snapshot, "version": version, "note": note or {}}))
-    return snapshot
-
-
-def commits(spark: SparkSession, root: str) -> list[dict]:
-    """Every commit of a current table, oldest first."""
-    folder = f"{root.rstrip('/')}/_commits"
-    if not _exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().endswith(".json"))
-    return [json.loads(_read_text(spark, f"{folder}/{n}")) for n in names]
-
-
-def latest_commit(spark: SparkSession, root: str) -> dict | None:
-    found = commits(spark, root)
-    return found[-1] if found else None
+        merged = spark.read.schema(updates.schema).parquet(previous["snapshot"]).unionByName(merged)
+    return snapshots.commit_snapshot(spark, table, latest_versions(merged), version, note)
 
 
-def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
+def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
     """The latest committed snapshot of a current table (empty if none yet)."""
-    last = latest_commit(spark, root)
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(last["snapshot"])
+    return snapshots.read_latest(spark, table, schema)
 
 
 def apply_pending_batches(spark: SparkSession, exports: DataFrame, table: str) -> DataFrame:
@@ -171,13 +105,11 @@ def apply_pending_batches(spark: SparkSession, exports: DataFrame, table: str) -
     result anyway, because the merge keeps the latest version per application.
     """
     done = set()
-    history = commits(spark, table)
-    for c in history:
+    for c in snapshots.commits(spark, table):
         done.update(c.get("note", {}).get("batches", []))
     batches = sorted(int(r[BATCH]) for r in exports.select(BATCH).distinct().collect())
     pending = [b for b in batches if b not in done]
     if pending:
-        version = (history[-1]["version"] + 1) if history else 1
         todo = exports.where(F.col(BATCH).isin(pending))
-        upsert_current(spark, todo, table, version, {"batches": pending})
+        upsert_current(spark, todo, table, snapshots.next_version(spark, table), {"batches": pending})
     return read_current(spark, table, exports.schema).transform(nan_to_null)
