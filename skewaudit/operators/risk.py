@@ -36,7 +36,8 @@ def base_risk(biased: Column, significant: Column, gap: Column, sensitive: Colum
 
 def risk_score(level: Column) -> Column:
     """0 for LOW up to 3 for CRITICAL; an unknown label scores 0."""
-    return F.coalesce(F.array_position(F.array(*[F.lit(x) for x in RISK_LEVELS]), level).cast("int") - 1, F.lit(0))
+    pos = F.array_position(F.array(*[F.lit(x) for x in RISK_LEVELS]), level).cast("int")
+    return F.greatest(F.coalesce(pos - 1, F.lit(0)), F.lit(0))
 
 
 def upgraded_risk(level: Column, compounds: Column) -> Column:
