@@ -61,10 +61,10 @@ CURRENT_COLUMNS = (
 
 
 def read_exports(spark: SparkSession, folder: str, pattern: str = "*.parquet", schema=None, max_files: int | None = None) -> DataFrame:
-    """The export folder as a stream of rows, with the exports' declared schema."""
+    """The export folder (and its subfolders) as a stream of rows, with the exports' declared schema."""
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder)
