@@ -68,7 +68,20 @@ def count_cells(
     if not columns:
         return empty_cells(df.sparkSession, scope, df)
     long = long_values(df, columns, target, keep=scope)
-    return long.groupBy(*[F.col(f"`{s}`") for s in scope], *CELL_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    sc = [F.col(f"`{s}`") for s in scope]
+    if target is None:
+        # Without an outcome, grouping by the value alone leaves the cells
+        # partitioned the way every later per-value aggregation needs.
+        counted = long.groupBy(*sc, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        return counted.select(
+            *sc,
+            "column_name",
+            "value",
+            F.lit(None).cast("string").alias("target_value"),
+            F.lit(None).cast("double").alias("target_num"),
+            "n",
+        )
+    return long.groupBy(*sc, *CELL_KEYS).agg(F.count(F.lit(1)).alias("n"))
 
 
 def empty_cells(spark, scope: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
