@@ -151,9 +151,9 @@ def audit(
     needed = names + ([use_target] if use_target and use_target not in names else [])
     source = df.select(*[F.col(f"`{c}`") for c in needed])
     cells = count_cells(source, names, use_target).checkpoint(eager=True)
-    # Measures are one row per column and cheap to derive again from the
-    # checkpointed cells, so they are not materialised separately.
-    measures = column_measures(cells, threshold=threshold)
+    # One row per column, read twice (biased names now, findings later), so it
+    # is materialised once rather than derived from the cells twice.
+    measures = column_measures(cells, threshold=threshold).checkpoint(eager=True)
     biased_rows = measures.where("biased").select("column_name").collect()
     biased_set = {r["column_name"] for r in biased_rows}
     biased = [n for n in names if n in biased_set]
