@@ -31,7 +31,7 @@ BATCH = "batch_id"
 def latest_versions(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
     """One row per ``key``: its version with the greatest ``version``.
 
-    Ties on ``version`` are identical rows by contract, so any of them serves.
+    Exports guarantee that rows tied on ``version`` are identical, so any of them serves.
     A ``row_number`` filter lets Spark keep only each task's best row per key
     before the shuffle.
     """
