@@ -56,3 +56,20 @@ def utc_day(ts: Column) -> Column:
 def utc_month(ts: Column) -> Column:
     """'yyyy-MM' of a timestamp in UTC."""
     return F.date_format(utc_day(ts), "yyyy-MM")
+
+
+def distinct_estimate(name: str, dtype: T.DataType, lg_k: int = 14) -> Column:
+    """HyperLogLog estimate of distinct non-missing values (DataSketches, mergeable).
+
+    The sketch takes integers and text; other types are counted by their text
+    form, and NaN is left out as missing. With ``lg_k`` 14 the relative
+    standard error is about 0.8%, and small counts are exact.
+    """
+    c = F.col(f"`{name}`")
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType)):
+        value = c
+    elif isinstance(dtype, (T.ByteType, T.ShortType)):
+        value = c.cast("int")
+    else:
+        value = as_text(name, dtype)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))

@@ -28,7 +28,7 @@ from skewaudit.functions.keywords import (
     matched_keyword,
     sensitive_reason,
 )
-from skewaudit.functions.text import INTEGRAL, as_text
+from skewaudit.functions.text import INTEGRAL, as_text, distinct_estimate
 
 MIN_LEVELS = 2
 MAX_LEVELS = 20
@@ -84,14 +84,14 @@ def null_and_distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str,
     for i, c in enumerate(columns):
         aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"null{i}"))
         if kind_of(types[c]) == "integral":
-            aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), 0.02).alias(f"hll{i}"))
+            aggs.append(distinct_estimate(c, types[c], lg_k=12).alias(f"hll{i}"))
     row = df.agg(*aggs).first()
     out: dict[str, tuple[int, int | None]] = {}
     exact: list[str] = []
     for i, c in enumerate(columns):
         nulls = int(row[f"null{i}"])
         out[c] = (nulls, None)
-        if kind_of(types[c]) == "integral" and nulls == 0 and row[f"hll{i}"] <= EXACT_BELOW_ESTIMATE:
+        if kind_of(types[c]) == "integral" and nulls == 0 and (row[f"hll{i}"] or 0) <= EXACT_BELOW_ESTIMATE:
             exact.append(c)
     if exact:
         counts = exact_distinct_counts(df, exact)

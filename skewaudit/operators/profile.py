@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skewaudit.functions.rounding import rnd
-from skewaudit.functions.text import FLOATING, as_text, is_missing
+from skewaudit.functions.text import as_text, distinct_estimate, is_missing
 
 EXACT_BELOW_ESTIMATE = 64
 
@@ -98,7 +98,7 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW_ESTIMATE) -> DataFrame:
+def approx_column_cardinality(df: DataFrame, exact_below: int = EXACT_BELOW_ESTIMATE) -> DataFrame:
     """Cheap distinct counts: a HyperLogLog estimate per column, exact where it is small.
 
     One aggregate-only scan estimates every column. Columns whose estimate is
@@ -108,13 +108,8 @@ def approx_column_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int
     """
     spark = df.sparkSession
     fields = df.schema.fields
-
-    def present(f: T.StructField) -> Column:
-        c = F.col(f"`{f.name}`")
-        return F.when(~F.isnan(c), c) if isinstance(f.dataType, FLOATING) else c
-
-    row = df.agg(*[F.approx_count_distinct(present(f), rsd).alias(f"h{i}") for i, f in enumerate(fields)]).first()
-    estimates = {f.name: int(row[f"h{i}"]) for i, f in enumerate(fields)}
+    row = df.agg(*[distinct_estimate(f.name, f.dataType).alias(f"h{i}") for i, f in enumerate(fields)]).first()
+    estimates = {f.name: int(row[f"h{i}"] or 0) for i, f in enumerate(fields)}
     small = [name for name, est in estimates.items() if est <= exact_below]
     exact: dict[str, int] = {}
     if small:
