@@ -16,6 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges from a node to itself give it a component of its own. Edges with a null are left out.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null").distinct()
+    edges = stored(edges, "edges")
     loops = edges.where("a = b").select("a")
     edges, before = edges.where("a > b"), None
     while True:

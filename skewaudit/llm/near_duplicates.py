@@ -7,8 +7,8 @@ agree in a coordinate with a probability equal to the Jaccard similarity of the
 
 Documents that agree in all coordinates of one band are candidates. Comparing all candidates
 with each other would be quadratic in a group of copies, so each is compared with the most
-typical member of its bands first. Only documents that this leaves apart from others of their
-family are compared with all of the family, in blocks.
+typical document of its family first. Only documents that this leaves apart are compared with
+all of the family, in blocks.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skewaudit.llm.components import connected_components
@@ -135,31 +135,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = stored(keyed.join(crowds, "key"), "bands")
 
     # In a family of copies, the text that the others were made from shares the most bands.
-    typical = shared.groupBy("node").agg(F.sum("crowd").alias("shares"))
-    hubs = shared.join(typical, "node").groupBy("key").agg(F.max(F.struct("shares", (-F.col("node")).alias("last"))).alias("hub"))
-    near = stored(
-        shared.join(hubs, "key").groupBy("node", (-F.col("hub.last")).alias("hub")).agg(F.max("hub.shares").alias("shares")),
-        "candidates",
-    )
-    family = connected_components(near.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    family = stored(family.select("node", F.col("component").alias("family")), "families")
+    shares = shared.groupBy("node").agg(F.sum("crowd").alias("shares"))
+    hubs = shared.groupBy("key").agg(F.min("node").alias("hub"))
+    near = shared.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    family = connected_components(near).select("node", F.col("component").alias("family"))
+    family = stored(family.join(shares, "node"), "families")
+    centres = family.groupBy("family").agg(F.max_by("node", F.struct("shares", -F.col("node"))).alias("centre"), F.count("*").alias("members"))
 
     members = docs.join(family, F.col("doc_id") == F.col("node"), "left_semi")
-    sets = stored(members.mapInArrow(partial(_sets, width=width), SETS).dropDuplicates(["node"]), "shingles")
-    best = near.where("node <> hub").groupBy("node").agg(F.max_by("hub", "shares").alias("hub"))
-    common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    links = (
-        best.join(sets, "node")
-        .join(sets.select(F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("shingles").alias("hub_shingles")), "hub")
-        .where(100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
-        .where(100 * common >= percent * (F.col("size") + F.col("hub_size") - common))
-        .select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    sets = stored(members.mapInArrow(partial(_sets, width=width), SETS).dropDuplicates(["node"]).join(family.drop("shares"), "node"), "shingles")
+    centre_sets = sets.join(centres, (sets["node"] == centres["centre"])).select(
+        sets["family"], "centre", "members", F.col("size").alias("centre_size"), F.col("shingles").alias("centre_shingles")
     )
-    parts = connected_components(links.union(family.select("node", "node")))
-    parts = stored(parts.select("node", F.col("component").alias("part")).join(family, "node"), "parts")
-    joined = connected_components(_remaining_links(parts, sets, percent)).select(F.col("node").alias("part"), "component")
-    found = parts.join(joined, "part", "left").select("node", F.coalesce("component", "part").alias("component"))
+    common = F.size(F.array_intersect("shingles", "centre_shingles"))
+    linked = 100 * common >= percent * (F.col("size") + F.col("centre_size") - common)
+    parts = stored(sets.join(centre_sets, "family").select("node", "family", "centre", "members", linked.alias("linked")), "parts")
 
+    to_centre = parts.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    found = connected_components(to_centre.union(_remaining_links(parts, sets, percent)))
     grouped = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("found_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("found_id")).otherwise(F.col("doc_id"))
     return (
@@ -170,28 +163,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def _remaining_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the parts of each family that is still in several.
+    """Links of the documents that are not linked to their family's centre.
 
-    All documents outside a family's largest part are compared with the whole family. Blocks of
-    bounded size spread that over many tasks.
+    They are compared with all of the family, in blocks of bounded size that many tasks share.
+    In a family of two there is nothing left to compare.
     """
-    sizes = parts.groupBy("family", "part").agg(F.count("*").alias("n"))
     families = (
-        sizes.groupBy("family")
-        .agg(F.sum("n").alias("members"), F.max(F.struct("n", "part")).alias("largest"), F.count("*").alias("n_parts"))
-        .where("n_parts > 1")
+        parts.where("members > 2")
+        .groupBy("family")
+        .agg(F.first("members").alias("members"), F.count_if(~F.col("linked")).alias("n_apart"))
+        .where("n_apart > 0")
         .select(
             "family",
-            F.col("largest.part").alias("main"),
             F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("columns"),
-            F.ceil((F.col("members") - F.col("largest.n")) / BLOCK_ROWS).cast("int").alias("lines"),
+            F.ceil(F.col("n_apart") / BLOCK_ROWS).cast("int").alias("lines"),
         )
     )
-    rows = parts.join(families, "family").join(sets, "node")
-    own = lambda n, seed: F.pmod(F.xxhash64("node", F.lit(seed)), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    part = F.when(F.col("linked"), F.col("centre")).otherwise(F.col("node")).alias("part")
+    rows = parts.select("node", "linked", part).join(sets, "node").join(families, "family")
+
+    def own(count: str, seed: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
     columns = ["family", "part", "size", "shingles"]
     others = rows.select(*columns, F.lit(False).alias("apart"), own("columns", 1).alias("column"), every("lines").alias("line"))
-    ones = rows.where("part <> main").select(*columns, F.lit(True).alias("apart"), every("columns").alias("column"), own("lines", 2).alias("line"))
+    ones = rows.where("not linked").select(*columns, F.lit(True).alias("apart"), every("columns").alias("column"), own("lines", 2).alias("line"))
     blocks = ones.unionByName(others).groupBy("family", "column", "line")
     return blocks.applyInPandas(partial(_links_in_block, percent=percent), "a long, b long")

@@ -11,12 +11,13 @@ import numpy as np
 #: Characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-#: White space with the word that follows it. Byte-level tokenizers never join a word's last
-#: character to white space behind it, so these segments can be encoded one by one.
-SEGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Pieces of text that can be encoded one by one, since byte-level tokenizers never join across
+#: their ends: white space with the Latin word behind it, if white space or punctuation follows;
+#: else white space with all up to the next white space.
+SEGMENT = re.compile(f"[{SPACE}]*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[{SPACE},.;:!?|]|$)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
-#: Bytes of text that are encoded together, and segments whose ids are remembered.
-CHUNK_CHARS, REMEMBERED = 2_000_000, 400_000
+#: Characters of text that are encoded together, and segments whose ids are remembered.
+CHUNK_CHARS, REMEMBERED = 2_000_000, 1_000_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
