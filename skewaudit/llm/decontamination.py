@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: A word is a run of digits, a to z and all characters beyond ASCII.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: One character between words of a text whose capitals still stand.
+GAP_CHARACTER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Windows of up to so many items are sent to every executor, about 100 bytes each.
@@ -102,8 +104,8 @@ def cut_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFram
     found = find_passages(docs, items, width).where(F.size("spans") > 0).select("doc_id", "text_hash", "spans").distinct()
     found = found.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "spans")
     hit = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["hit_hash"])
-    gap = GAP.removesuffix("+")
-    pieces = docs.join(found, hit, "left").select("doc_id", "text", "spans", F.split("text", f"(?<={gap})(?!{gap})").alias("pieces"))
-    first = F.when(F.rlike("text", F.lit(f"^{gap}")), 1).otherwise(0)
+    word_start = f"(?<={GAP_CHARACTER})(?!{GAP_CHARACTER})"
+    pieces = docs.join(found, hit, "left").select("doc_id", "text", "spans", F.split("text", word_start).alias("pieces"))
+    first = F.when(F.rlike("text", F.lit(f"^{GAP_CHARACTER}")), 1).otherwise(0)
     clean = F.filter("pieces", lambda piece, k: ~F.exists("spans", lambda span: (k - first >= span["at"]) & (k - first < span["end"])))
     return pieces.select("doc_id", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(clean, "")).alias("text"))

@@ -46,7 +46,7 @@ def faults(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     given = F.explode_outer(F.map_entries("values"))
     kinds = checked.select("conv_id", "call_id", "parameters", F.col("values").isNull().alias("broken"), given.alias("value"))
     kinds = kinds.select("conv_id", "call_id", "parameters", "broken", F.col("value.key").alias("given"), F.schema_of_variant("value.value").alias("kind"), F.to_json("value.value").alias("json"))
-    own = F.filter("parameters", lambda p: p["parameter"] == F.col("given"))[0]["type"]
+    own = F.get(F.filter("parameters", lambda p: p["parameter"] == F.col("given")), F.lit(0))["type"]
     expected = F.when(own == "string", "STRING").when(own == "boolean", "BOOLEAN").when(own == "integer", "BIGINT").when(own == "number", "BIGINT|DOUBLE|DECIMAL.*")
     fault = (
         F.when(F.col("parameters").isNull(), "unknown tool")
