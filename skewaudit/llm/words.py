@@ -11,7 +11,7 @@ _RANDOM = np.random.default_rng(20_240_517)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK = 1_000_000
+_BLOCK = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
