@@ -19,7 +19,8 @@ def is_missing(name: str, dtype: T.DataType) -> Column:
 
 
 def as_text(name: str, dtype: T.DataType) -> Column:
-    """The value as text: integers as digits, booleans as true/false, text as stored.
+    """The value as text: integers as digits, booleans as true/false, text as stored,
+    timestamps as microseconds since 1970 so that no time zone merges two instants.
 
     NaN becomes null so that it counts as missing, not as a value.
     """
@@ -28,6 +29,8 @@ def as_text(name: str, dtype: T.DataType) -> Column:
         return c
     if isinstance(dtype, FLOATING):
         return F.when(~F.isnan(c), c.cast("string"))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("string")
     return c.cast("string")
 
 

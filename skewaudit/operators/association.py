@@ -137,7 +137,7 @@ def compounding_partners(pairs: DataFrame, columns: DataFrame, scope: Sequence[s
     )
 
 
-def compounding_groups(pairs: DataFrame, scope: Sequence[str] = (), max_rounds: int = 64) -> DataFrame:
+def compounding_groups(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Connected components of the compounding links.
 
     Minimum-label propagation: every column starts with its own name as label
@@ -151,7 +151,7 @@ def compounding_groups(pairs: DataFrame, scope: Sequence[str] = (), max_rounds:
         pairs.select(*sc, F.col("column_b").alias("src"), F.col("column_a").alias("dst"))
     )
     labels = edges.select(*sc, F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("node", "src"), [*scope, "src"]).select(
             *sc, F.col("dst").alias("node"), "label"
         )

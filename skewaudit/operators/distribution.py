@@ -95,7 +95,7 @@ def quick_skew_estimate(
     """
     n_rows = df.count()
     fraction = sample_fraction(n_rows, error, confidence, columns=int(math.ceil(1.0 / error)))
-    sample = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
     cells = count_cells(sample.select(*[F.col(f"`{c}`") for c in columns]), list(columns))
     m = column_measures(cells, threshold=threshold)
     return m.select(

@@ -243,12 +243,14 @@ def explain_findings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_payload_job(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON record per finding plus audit context, for an independent review."""
-    return review_payload(audit_exports(spark, folder))
+    result = audit_exports(spark, folder)
+    return review_payload(result, explain_findings(result))
 
 
 def grade_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    """A rubric grade of the audit's findings."""
-    return grade_audit(audit_exports(spark, folder))
+    """The audit's findings with their explanations as a review request, and a verdict on them."""
+    result = audit_exports(spark, folder)
+    return grade_audit(result, findings=explain_findings(result))
 
 
 # Approximate views ----------------------------------------------------------------

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skewaudit.plans.common import store_for
+from skewaudit.sources import snapshots
+from skewaudit.sources.tables import table_path
 from skewaudit.streaming import decisions as streams
 
 TABLE = "loan_decisions"
@@ -12,6 +14,10 @@ PATTERN = "loan_decisions*.parquet"
 
 
 def _exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The exports as a stream, whether the table is one file, several files or a folder of part files."""
+    table = table_path(folder, TABLE)
+    if snapshots.is_folder(spark, table):
+        return streams.read_exports(spark, table)
     return streams.read_exports(spark, folder, PATTERN)
 
 

@@ -40,7 +40,8 @@ def chi_squared_name_segment(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, folder, "customer").select("c_name", "c_mktsegment")
     both = df.where(F.col("c_name").isNotNull() & F.col("c_mktsegment").isNotNull())
     cells = count_cells(both, ["c_name"], "c_mktsegment")
-    m = column_measures(cells)
+    one = spark.range(1).select(F.lit("c_name").alias("column_name"))
+    m = one.join(column_measures(cells), "column_name", "left").fillna({"n_test": 0, "dof": 0})
     return m.select(
         F.col("n_test").cast("bigint").alias("n_rows"),
         "statistic",

@@ -166,7 +166,9 @@ def outcome_gap_stream(
     rates = snapshots.read_latest(spark, table, "column_name string, value string, n bigint, total double").withColumn(
         "rate", rnd(F.col("total") / F.col("n").cast("double"), 3)
     )
-    return rates.groupBy("column_name").agg(
+    gaps = rates.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
         F.when(F.count(F.lit(1)) >= 2, rnd(F.max("rate") - F.min("rate"), 4)).otherwise(F.lit(0.0)).alias("outcome_gap"),
     )
+    every = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(gaps, "column_name", "left").fillna({"n_rows": 0, "outcome_gap": 0.0})
