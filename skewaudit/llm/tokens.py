@@ -17,7 +17,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEGMENT = re.compile(f"[{SPACE}]*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[{SPACE},.;:!?|]|$)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: Characters of text that are encoded together, and segments whose ids are remembered.
-CHUNK_CHARS, REMEMBERED = 1_000_000, 300_000
+CHUNK_CHARS, REMEMBERED = 300_000, 200_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
