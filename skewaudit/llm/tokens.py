@@ -16,8 +16,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: else white space with all up to the next white space.
 SEGMENT = re.compile(f"[{SPACE}]*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[{SPACE},.;:!?|]|$)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
-#: Characters of text that are encoded together, and segments whose ids are remembered.
-CHUNK_CHARS, REMEMBERED = 300_000, 200_000
+#: Characters of text that are encoded together, and segments after which the memory of them turns over.
+CHUNK_CHARS, REMEMBERED = 300_000, 100_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -39,7 +39,12 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end = np.array([end_id], dtype="<u4").tobytes()
+        vocabulary = self.tokenizer.get_vocab()
+        # In a byte-level vocabulary each character stands for one byte.
+        self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; a null text counts as empty."""
@@ -56,9 +61,24 @@ class Encoder:
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [SEGMENT.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((s, np.array(e.ids, dtype="<u4").tobytes()) for s, e in zip(new, found))
+            self.known, self.older = {}, self.known
+        wanted = [segment for segment in set().union(*split) if segment not in self.known]
+        self.known.update((segment, self.older[segment]) for segment in wanted if segment in self.older)
+        self._learn([segment for segment in wanted if segment not in self.older])
         for segments in split:
             yield b"".join(map(self.known.__getitem__, segments)) + self.end
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new segments. Those with white space in front go as one text, which their widths in bytes cut up again."""
+        spaced, others = [], []
+        for segment in new:
+            (spaced if segment[0] in " \n" and not segment.isspace() else others).append(segment)
+        together, *apart = self.tokenizer.encode_batch_fast(["".join(spaced), *others], add_special_tokens=False)
+        ids = np.array(together.ids, dtype="<u4")
+        ends = np.cumsum([len(segment.encode()) for segment in spaced])
+        stops = 4 * (np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1)
+        data, start = ids.tobytes(), 0
+        for segment, stop in zip(spaced, stops.tolist()):
+            self.known[segment] = data[start:stop]
+            start = stop
+        self.known.update((segment, np.array(e.ids, dtype="<u4").tobytes()) for segment, e in zip(others, apart))

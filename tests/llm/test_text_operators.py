@@ -13,7 +13,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from skewaudit.llm import decontamination, fingerprints, language_id, near_duplicates, packing, quality, secret_scan, sharding, token_files, tool_calls
+from skewaudit.llm import decontamination, fingerprints, language_id, near_duplicates, packing, quality, secret_scan, sharding, token_files, tokens, tool_calls
 from skewaudit.llm.components import connected_components
 from skewaudit.llm.storage import filesystem
 from skewaudit.llm.tokens import tokenizer_path
@@ -92,6 +92,18 @@ def test_token_files_give_back_every_id(spark, copies, tmp_path):
             assert reader.read(999_999) == []
 
 
+def test_segments_give_the_ids_of_whole_texts(monkeypatch):
+    # Made-up texts of characters that tokenizers treat in different ways; a small memory turns over often.
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    monkeypatch.setattr(tokens, "CHUNK_CHARS", 500)
+    parts = ["a", "Z", "\u00e9", " ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u200b", "\u3000", ",", "'s", "9", "\u6f22", "\U0001f389", "<|endoftext|>", "$", "the ", " of"]
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(3000)]
+    encoder = tokens.Encoder(tokenizer_path())
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert list(encoder.encode(texts)) == [np.array([*e.ids, 0], dtype="<u4").tobytes() for e in whole]
+
+
 def test_sequences_hold_every_id_once_with_little_padding(copies):
     pieces = packing.pack(copies, tokenizer_path(), capacity=256).toPandas()
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
