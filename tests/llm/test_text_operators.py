@@ -13,6 +13,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skewaudit.llm import decontamination, fingerprints, language_id, near_duplicates, packing, quality, secret_scan, sharding, token_files, tokens, tool_calls
 from skewaudit.llm.components import connected_components
 from skewaudit.llm.storage import filesystem
@@ -186,6 +187,16 @@ def test_languages_of_held_out_texts(spark):
     assert {row.lang for row in language_id.keep_identified(train.withColumn("lang", F.lit("?")), model).collect()} == set(words)
 
 
+def test_labelled_gibberish_is_dropped_from_its_own_table(spark):
+    # Made-up texts; the gibberish claims to be in one of the languages.
+    words = {"aa": "kilo mara tine sopa luri bena", "bb": "schrank pfund zwolf kraft sturz"}
+    clean = [(k, " ".join(prose(k, 40, w)), lang) for lang, w in words.items() for k in range(150)]
+    rubbish = [(1000 + k, "".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz ", k=200)), "aa") for k in range(15)]
+    docs = spark.createDataFrame(clean + rubbish, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((row.doc_id, row.text, row.lang) for row in kept) == sorted(clean)
+
+
 def test_quality_of_held_out_rows():
     draw = random.Random(5)
     good = [" ".join(prose(k, draw.randrange(5, 200))).capitalize() + "." for k in range(150)]
