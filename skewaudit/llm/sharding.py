@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewaudit.llm.storage import stored
 
-#: A group of more than this share of a shard is split into several nodes.
-LARGEST_NODE = 0.25
+#: Groups of more than this share of a shard are placed first. There are at most 16 of them for each shard.
+LARGE_GROUP = 1 / 16
 
 
-def numbered(df: DataFrame, key: str, order: list[str], name: str, n_rows: int) -> DataFrame:
+def numbered(df: DataFrame, key: str, order: list[str], name: str, n_rows: int, together: str | None = None) -> DataFrame:
     """``df`` with each row's number within its ``key``, from 0 on without gaps.
 
-    Rows are numbered in blocks of about 50,000, so no key is sorted in one task. ``df`` is read
-    more than once and must give the same rows each time.
+    Rows are numbered in blocks of about 50,000, so no key is sorted in one task. Rows that are
+    equal in ``together``, the first column of ``order``, have successive numbers. ``df`` is
+    read more than once and must give the same rows each time.
     """
-    blocked = df.withColumn("block", F.pmod(F.xxhash64(*order), F.lit(n_rows // 50_000 + 1)))
+    blocked = df.withColumn("block", F.pmod(F.xxhash64(*([together] if together else order)), F.lit(n_rows // 50_000 + 1)))
     before = Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     counts = blocked.groupBy(key, "block").agg(F.count("*").alias("n"))
     first = counts.select(key, "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
@@ -29,6 +32,27 @@ def _chosen(shards: list[int], at: Column) -> Column:
     return F.get(F.array(*map(F.lit, shards)), at)
 
 
+def place_large(groups: list[tuple[int, int]], quotas: list[int]) -> tuple[list[tuple[int, int, int, int]], list[int]]:
+    """Pieces (group, first row, end, shard) of ``groups`` (group, rows), and the room that they leave in each shard.
+
+    The largest goes first, into the fullest shard with room for all of it. One that fits nowhere
+    fills the emptiest shard, and what remains of it queues up again.
+    """
+    room, pieces = list(quotas), []
+    queue = [(-rows, group, 0) for group, rows in groups]
+    heapq.heapify(queue)
+    while queue:
+        rows, group, first = heapq.heappop(queue)
+        fitting = [k for k, free in enumerate(room) if free >= -rows]
+        shard = min(fitting, key=room.__getitem__) if fitting else room.index(max(room))
+        size = min(-rows, room[shard])
+        pieces.append((group, first, first + size, shard))
+        room[shard] -= size
+        if size < -rows:
+            heapq.heappush(queue, (rows + size, group, first + size))
+    return pieces, room
+
+
 def propagate(nodes: DataFrame, quotas: list[int]) -> DataFrame:
     """Give every node one shard: node and shard, null if no shard has room for it.
 
@@ -67,8 +91,8 @@ def propagate(nodes: DataFrame, quotas: list[int]) -> DataFrame:
 def shard(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Deal ``docs`` (doc_id, text) into shards whose row counts differ by one at most.
 
-    Documents with equal texts are linked and share a shard, unless their group exceeds a quarter
-    of one; then it is split. Returns doc_id, size (bytes of the text and 1 more), text_crc32,
+    Documents with equal texts are linked and share a shard. Only a group that no shard has room
+    for is split, into as few pieces as possible. Returns doc_id, size (bytes of the text and 1 more), text_crc32,
     shard and slot (from 0 on within the shard). A null text counts as empty. Repeated rows and
     rows without a doc_id are dealt out like others; an empty table gives no rows.
     """
@@ -80,20 +104,27 @@ def shard(docs: DataFrame, shards: int = 16) -> DataFrame:
     n_rows = facts.count()
     quotas = [n_rows // shards + (k < n_rows % shards) for k in range(shards)]
 
-    most = max(1, int(n_rows / shards * LARGEST_NODE))
-    groups = facts.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
-    pieces = F.ceil(F.col("members") / most)
-    linked = facts.join(groups, "group").withColumn("node", F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), pieces)))
-    placed = propagate(linked.groupBy("node", F.col("home").alias("shard")).agg(F.count("*").alias("n")), quotas)
-
-    settled = linked.join(placed, "node").select("doc_id", "size", "text_crc32", "shard")
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    groups = stored(facts.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), "groups")
+    is_large = F.col("members") > n_rows / shards * LARGE_GROUP
+    pieces, room = place_large([tuple(row) for row in groups.where(is_large).collect()], quotas)
+    split = {group for group, first, _, _ in pieces if first > 0}
+    places = docs.sparkSession.createDataFrame([(*piece, piece[0] in split) for piece in pieces], "group long, first long, end long, shard int, split boolean")
+    whole = facts.join(F.broadcast(places.where("not split")), "group").select(*columns)
+    parted = facts.join(F.broadcast(places.where("split").select("group").distinct()), "group", "left_semi")
+    parted = numbered(parted, "group", ["doc_id", "text_crc32"], "number", n_rows).join(F.broadcast(places.where("split")), "group")
+    parted = parted.where("number >= first and number < end").select(*columns)
+
+    linked = facts.join(groups.where(~is_large), "group").withColumnRenamed("group", "node")
+    placed = propagate(linked.groupBy("node", F.col("home").alias("shard")).agg(F.count("*").alias("n")), room)
+    settled = linked.join(placed, "node").select(*columns).union(whole).union(parted)
     alone = facts.join(groups, "group", "left_anti").select("doc_id", "size", "text_crc32", F.lit(None).cast("int").alias("shard"))
     known = stored(settled.union(alone), "placed")
 
-    # Documents without links fill each shard to its quota.
+    # Documents without links fill each shard to its quota, and so do groups that found no room; their copies stay side by side.
     filled = {row["shard"]: row["n"] for row in known.where("shard is not null").groupBy("shard").agg(F.count("*").alias("n")).collect()}
     ends = [sum(quotas[: k + 1]) - sum(filled.get(j, 0) for j in range(k + 1)) for k in range(shards)]
-    rest = numbered(known.where("shard is null").drop("shard").withColumn("all", F.lit(0)), "all", ["doc_id", "text_crc32"], "number", n_rows)
+    rest = numbered(known.where("shard is null").drop("shard").withColumn("all", F.lit(0)), "all", ["text_crc32", "doc_id"], "number", n_rows, together="text_crc32")
     # The number of shards that are full before this row is the shard that it falls into.
     full = sum((F.col("number") >= end).cast("int") for end in ends)
     dealt = stored(known.where("shard is not null").unionByName(rest.withColumn("shard", full).drop("all", "number")), "dealt")

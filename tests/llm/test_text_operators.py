@@ -175,6 +175,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert (dealt[dealt.doc_id.between(7, 199)].groupby("text_crc32").shard.nunique() == 1).all()
 
 
+def test_only_groups_larger_than_a_shard_are_split(spark):
+    copies = {"half": 50, "most": 90, "more": 230, "few": 3, "pair": 2}
+    texts = [text for text, n in copies.items() for _ in range(n)] + [f"alone {k}" for k in range(425)]
+    dealt = sharding.shard(spark.createDataFrame(list(enumerate(texts)), DOCS), 8).toPandas()
+    assert sorted(dealt.doc_id) == list(range(800)) and (dealt.groupby("shard").size() == 100).all()
+    pieces = {text: sorted(dealt[dealt.text_crc32 == zlib.crc32(text.encode())].groupby("shard").size()) for text in copies}
+    assert pieces == {"half": [50], "most": [90], "more": [30, 100, 100], "few": [3], "pair": [2]}
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "kilo mara tine sopa luri bena", "bb": "schrank pfund zwolf kraft sturz", "cc": "vuoi oeuf eaux lieu nuage"}
     rows = [(k, " ".join(prose(k, 40, w)), lang) for lang, w in words.items() for k in range(60)]
