@@ -227,6 +227,22 @@ def test_secrets_are_told_from_other_long_strings(spark):
     assert masked[20] == 'some words token = "[secret]" and more' and masked[120] == dict(rows)[120]
 
 
+def test_short_secrets_and_those_with_punctuation_are_masked(spark):
+    # All tokens and passwords are made up for the test.
+    draw = random.Random(9)
+    code = lambda: "".join(draw.choices("0123456789abcdef", k=40))
+    rows = [(k, f'some words token = "{code()}" and more') for k in range(40)] + [(100 + k, f"the morningtravelwinterpaper{k} commit {code()} of it") for k in range(40)]
+    texts = {
+        'password = "Tr0ub4dor&3" and more': 'password = "[secret]" and more', "DB_PASSWORD=hq7!x, then hq7!xy": "DB_PASSWORD=[secret], then hq7!xy",
+        "{'pwd': 'zK4 $v(9 tq'}": "{'pwd': '[secret]'}", "the key: morning light": "the key: morning light", "an author: Xq7z5": "an author: Xq7z5",
+    }
+    words = spark.createDataFrame([(w,) for w in prose(1, 200)], "word string")
+    for others in (rows, []):
+        docs = spark.createDataFrame([*others, *((900 + k, text) for k, text in enumerate(texts))], DOCS)
+        masked = {row.doc_id: row.text for row in secret_scan.mask_secrets(docs, words).collect()}
+        assert [masked[900 + k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, 1, "a", "search", '{"query":"x","limit":2}'), (1, 3, "b", "search", '{"limit": "2", "query":"$result:a"}'), (1, 5, "c", "search", "not json"),
