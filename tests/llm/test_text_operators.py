@@ -206,6 +206,12 @@ def test_labelled_gibberish_is_dropped_from_its_own_table(spark):
     assert sorted((row.doc_id, row.text, row.lang) for row in kept) == sorted(clean)
 
 
+def test_copies_of_one_text_do_not_set_what_fits(spark):
+    clean = [(k, " ".join(prose(k, 40)), "aa") for k in range(100)]
+    docs = spark.createDataFrame(clean + [(1000 + k, " ".join(prose(7, 40)), "aa") for k in range(900)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 1000
+
+
 def test_quality_of_held_out_rows():
     draw = random.Random(5)
     good = [" ".join(prose(k, draw.randrange(5, 200))).capitalize() + "." for k in range(150)]
