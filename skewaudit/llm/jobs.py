@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewaudit.llm import decontamination, language_id, near_duplicates, packing, quality, secret_scan, sharding, token_files
+from skewaudit.llm import decontamination, language_id, near_duplicates, packing, quality, secret_scan, sharding, token_alignment, token_counts, token_files
 from skewaudit.llm.tokens import tokenizer_path
 
 
@@ -79,3 +79,13 @@ def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.find_secrets(_documents(spark, folder), words)
     hashes = F.transform("secrets", lambda secret: F.sha2(secret, 256))
     return found.select("doc_id", "n_candidates", F.size("secrets").cast("long").alias("n_secrets"), hashes.alias("secrets_sha256"))
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and whether that is more than a training sequence holds."""
+    return token_counts.count_tokens(_documents(spark, folder), tokenizer_path())
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in each document."""
+    return token_alignment.align_tokenizers(_documents(spark, folder), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
