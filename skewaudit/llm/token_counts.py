@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import partial
 from heapq import heapify, heappop, heappush
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,28 +33,12 @@ def byte_characters() -> list[str]:
     return [chr(byte if byte in seen else next(others)) for byte in range(256)]
 
 
-class TokenCounter(dict):
-    """The number of tokens of each word that has been asked for; :meth:`count` gives that of a text.
+class MergedWords(dict):
+    """The number of tokens of each word, counted when it is first asked for."""
 
-    ``path`` is a byte-level file of the ``tokenizers`` library. As there, a special token's string inside a text is one token.
-    """
-
-    def __init__(self, path: str):
+    def __init__(self, symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]):
         super().__init__()
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        cutter = spec["pre_tokenizer"] or {}
-        if spec["model"]["type"] != "BPE" or spec["normalizer"] or (cutter.get("type"), cutter.get("add_prefix_space")) != ("ByteLevel", False):
-            raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        vocabulary = spec["model"]["vocab"]
-        self.symbols = [vocabulary[character] for character in byte_characters()]
-        #: The rank of each pair of symbols and the symbol that it becomes.
-        self.merges = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
-        special = [regex.escape(token["content"]) for token in spec["added_tokens"]]
-        self.special = regex.compile("|".join(special)) if special else None
+        self.symbols, self.merges = symbols, merges
 
     def __missing__(self, word: str) -> int:
         symbols = [self.symbols[byte] for byte in word.encode()]
@@ -83,6 +68,35 @@ class TokenCounter(dict):
         self[word] = n
         return n
 
+
+class TokenCounter(dict):
+    """:meth:`count` gives the number of tokens of a text; the entries are those of strings with a space in front, without white space amid them as a rule.
+
+    ``path`` is a byte-level file of the ``tokenizers`` library. As there, a special token's string inside a text is one token.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        cutter = spec["pre_tokenizer"] or {}
+        if spec["model"]["type"] != "BPE" or spec["normalizer"] or (cutter.get("type"), cutter.get("add_prefix_space")) != ("ByteLevel", False):
+            raise ValueError(f"{path} is not a plain byte-level tokenizer")
+        vocabulary, merges = spec["model"]["vocab"], {}
+        for rank, pair in enumerate(spec["model"]["merges"]):
+            left, right = pair.split(" ") if isinstance(pair, str) else pair
+            merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
+        self.words = MergedWords([vocabulary[character] for character in byte_characters()], merges)
+        special = [regex.escape(token["content"]) for token in spec["added_tokens"]]
+        self.special = regex.compile("|".join(special)) if special else None
+
+    def __missing__(self, string: str) -> int:
+        self[string] = n = self._merged(" " + string)
+        return n
+
+    def _merged(self, text: str) -> int:
+        return sum(map(self.words.__getitem__, WORD.findall(text)))
+
     def count(self, text: str | None) -> int:
         parts = self.special.split(text or "") if self.special else [text or ""]
         total = len(parts) - 1
@@ -90,24 +104,27 @@ class TokenCounter(dict):
             at = 0
             while at < len(part):
                 cut = CUT.search(part, at + BLOCK_CHARS) if len(part) - at > BLOCK_CHARS else None
-                end = cut.start() if cut else len(part)
-                total += sum(map(self.__getitem__, WORD.findall(part[at:end])))
-                at = end
-                if len(self) > REMEMBERED:
+                block = part[at : cut.start() if cut else len(part)]
+                at += len(block)
+                if "  " in block or block[-1] == " ":
+                    total += self._merged(block)
+                else:  # each space begins a word
+                    first, *others = block.split(" ")
+                    total += self._merged(first) + sum(map(self.__getitem__, others))
+                if len(self) > REMEMBERED or len(self.words) > REMEMBERED:
                     self.clear()
+                    self.words.clear()
         return total
 
 
-def token_counts(text: F.Column, tokenizer: str) -> F.Column:
-    """The number of tokens of a text column, without begin or end tokens. A null text has none, an empty one neither."""
+COUNTS = "doc_id long, n_bytes long, n_tokens long"
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(tokenizer)
-        for texts in batches:
-            yield pd.Series([counter.count(text) for text in texts], dtype="int64")
 
-    return count(text)
+def _count(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    counter = TokenCounter(tokenizer)
+    for batch in batches:
+        n_tokens = [counter.count(text.as_py()) for text in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n_tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
@@ -116,5 +133,5 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     A null text counts as empty and has 0 of both. Texts of any length are counted whole.
     Repeated rows and rows without a doc_id give a row each; an empty table gives none.
     """
-    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_counts(F.col("text"), tokenizer).alias("n_tokens"))
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+    sized = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    return sized.mapInArrow(partial(_count, tokenizer=tokenizer), COUNTS).withColumn("over_limit", F.col("n_tokens") > limit)
