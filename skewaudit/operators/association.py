@@ -1,79 +1,119 @@
 """Association between columns: Cramér's V and compounding bias.
 
 Two skewed columns that are strongly associated reinforce each other's bias.
-Pairs are quadratic in the number of columns, so the joint counts of all
-pairs come from one scan: rows are first grouped by the tuple of the
-columns involved (skewed columns collapse well, and map-side aggregation
-absorbs hot tuples), then each distinct tuple is expanded into its pairs
-with its count as a weight.
+Pairs are quadratic in the number of columns, so rows are first grouped by
+the tuple of the columns involved (skewed columns collapse well, and map-side
+aggregation absorbs hot tuples); each distinct tuple is then expanded into its
+pairs with its count as a weight.
+
+A column of free text would keep the tuples from collapsing. Such *wide*
+columns are counted apart, each with the tuple of the others. A value that one
+row alone has adds the same to the statistic whatever it is, so all these rows
+are counted as one kind, and the tuples collapse again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewaudit.functions.rounding import rnd
-from skewaudit.functions.text import as_text
-from skewaudit.operators.measures import column_measures
+from skewaudit.functions.text import as_text, distinct_estimate
 
 DEFAULT_V_THRESHOLD = 0.30
-PAIR_SCHEMA = "column_a string, column_b string, value_a string, value_b string, n bigint"
+#: A column with more distinct values than this is counted apart.
+WIDE_VALUES = 1000
+PAIR_SCHEMA = "column_a string, column_b string, value_a string, value_b string, alone boolean, n bigint"
 
 
-def pair_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Joint counts of every unordered pair of ``columns`` over rows where both are present.
+def _expanded(tuples: DataFrame, scope: Sequence[str], pairs: Sequence[Column]) -> DataFrame:
+    kept = [F.col(f"`{s}`") for s in scope]
+    rows = tuples.select(*kept, F.inline(F.array(*pairs)), F.col("count").alias("n"))
+    return rows.where((F.col("value_a").isNotNull() | F.col("alone")) & F.col("value_b").isNotNull())
 
-    ``column_a`` comes before ``column_b`` in the given order.
+
+def pair_counts(df: DataFrame, columns: Sequence[str], wide: Sequence[str] = (), scope: Sequence[str] = ()) -> DataFrame:
+    """Joint counts of every unordered pair of ``columns`` over rows where both are present, for each ``scope``.
+
+    ``column_a`` comes before ``column_b`` in the given order. Of a pair with
+    a column in ``wide``, ``value_a`` belongs to that column, and ``alone``
+    marks the rows whose value there occurs once, which are counted together.
     """
-    if len(columns) < 2:
-        return df.sparkSession.createDataFrame([], PAIR_SCHEMA)
     types = {f.name: f.dataType for f in df.schema.fields}
-    aliases = [f"c{i}" for i in range(len(columns))]
-    tuples = df.select(*[as_text(c, types[c]).alias(a) for c, a in zip(columns, aliases)]).groupBy(*aliases).count()
-    pairs = [
-        F.struct(
-            F.lit(columns[i]).alias("column_a"),
-            F.lit(columns[j]).alias("column_b"),
-            F.col(aliases[i]).alias("value_a"),
-            F.col(aliases[j]).alias("value_b"),
+    if len(columns) < 2:
+        fields = [f"`{s}` {types[s].simpleString()}" for s in scope]
+        return df.sparkSession.createDataFrame([], ", ".join([*fields, PAIR_SCHEMA]))
+    place = {c: i for i, c in enumerate(columns)}
+    kept = [F.col(f"`{s}`") for s in scope]
+    base = df.select(*kept, *[as_text(c, types[c]).alias(f"c{i}") for c, i in place.items()])
+    narrow = [c for c in columns if c not in wide]
+    apart = [c for c in columns if c in wide]
+
+    def pair(a: str, b: str, alone: Column | None = None) -> Column:
+        first, second = sorted((a, b), key=place.__getitem__)
+        return F.struct(
+            F.lit(first).alias("column_a"), F.lit(second).alias("column_b"), F.col(f"c{place[a]}").alias("value_a"),
+            F.col(f"c{place[b]}").alias("value_b"), (F.lit(False) if alone is None else alone).alias("alone"),
         )
-        for i in range(len(columns))
-        for j in range(i + 1, len(columns))
-    ]
-    expanded = tuples.select(F.inline(F.array(*pairs)), F.col("count").alias("w"))
-    return (
-        expanded.where(F.col("value_a").isNotNull() & F.col("value_b").isNotNull())
-        .groupBy("column_a", "column_b", "value_a", "value_b")
-        .agg(F.sum("w").alias("n"))
-    )
+
+    others = [f"c{place[c]}" for c in narrow]
+    parts = []
+    if len(narrow) > 1:
+        parts.append(_expanded(base.groupBy(*kept, *others).count(), scope, [pair(a, b) for a, b in combinations(narrow, 2)]))
+    for c in apart if narrow else []:
+        value = f"c{place[c]}"
+        tuples = base.where(F.col(value).isNotNull()).groupBy(*kept, value, *others).count()
+        # A value's tuples are no more than there are combinations of the narrow columns.
+        alone = F.sum("count").over(Window.partitionBy(*kept, value)) == 1
+        merged = tuples.withColumn("alone", alone).withColumn(value, F.when(~F.col("alone"), F.col(value)))
+        merged = merged.groupBy(*kept, "alone", value, *others).agg(F.sum("count").alias("count"))
+        parts.append(_expanded(merged, scope, [pair(c, other, F.col("alone")) for other in narrow]))
+    for a, b in combinations(apart, 2):
+        parts.append(_expanded(base.groupBy(*kept, f"c{place[a]}", f"c{place[b]}").count(), scope, [pair(a, b)]))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found.groupBy(*kept, "column_a", "column_b", "value_a", "value_b", "alone").agg(F.sum("n").alias("n"))
 
 
 def cramers_v_from_counts(counts: DataFrame, keys: Sequence[str] = ("column_a", "column_b")) -> DataFrame:
-    """Cramér's V per pair from joint counts ``keys..., value_a, value_b, n``.
+    """Cramér's V per pair from joint counts ``keys..., value_a, value_b, n`` (and ``alone``, if any).
 
     ``V = sqrt(chi2 / (N * (min(r, c) - 1)))`` from Pearson's statistic
     without continuity correction (with it, identical columns would score
     below 1), rounded to 3 decimals; 0.0 when either side has under two
-    values.
+    values. The statistic is ``N * (sum of O^2 / (R * C) - 1)`` over observed
+    cells with counts ``O`` and value totals ``R`` and ``C``. The numbers of
+    values are sums too: the cells of one value make up ``O / R`` of 1 together.
     """
-    cells = counts.select(
-        *[F.col(k) for k in keys],
-        F.lit("pair").alias("column_name"),
-        F.col("value_a").alias("value"),
-        F.col("value_b").alias("target_value"),
-        F.lit(None).cast("double").alias("target_num"),
-        F.col("n"),
+    if "alone" not in counts.columns:
+        counts = counts.withColumn("alone", F.lit(False))
+    by = [F.col(f"`{k}`") for k in keys]
+    totals_a = counts.where(~F.col("alone")).groupBy(*by, "value_a").agg(F.sum("n").cast("double").alias("R"))
+    totals_b = counts.groupBy(*by, "value_b").agg(F.sum("n").cast("double").alias("C"))
+    cells = counts.join(totals_b, [*keys, "value_b"]).join(totals_a, [*keys, "value_a"], "left")
+    # Rows whose value is theirs alone are so many cells of one row each.
+    n = F.col("n").cast("double")
+    size, number, r = F.when(F.col("alone"), 1.0).otherwise(n), F.when(F.col("alone"), n).otherwise(1.0), F.coalesce("R", F.lit(1.0))
+    summed = cells.groupBy(*by).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(number * size * size / (r * F.col("C"))).alias("share"),
+        F.rint(F.sum(number * size / r)).alias("r"),
+        F.rint(F.sum(n / F.col("C"))).alias("c"),
     )
-    m = column_measures(cells, scope=list(keys), correction=False)
-    k = F.least(F.col("r"), F.col("c"))
-    v = F.when(
-        (k >= 2) & (F.col("n_test") > 0),
-        rnd(F.sqrt(F.col("statistic") / (F.col("n_test").cast("double") * (k - 1).cast("double"))), 3),
-    ).otherwise(F.lit(0.0))
-    return m.select(*[F.col(k) for k in keys], F.col("n_test").alias("n_rows"), v.alias("cramers_v"))
+    smaller = F.least("r", "c") - 1
+    v = F.when(smaller >= 1, rnd(F.sqrt(F.greatest(F.col("share") - 1, F.lit(0.0)) / smaller), 3)).otherwise(F.lit(0.0))
+    return summed.select(*by, "n_rows", v.alias("cramers_v"))
+
+
+def wide_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of ``columns`` with many distinct values, by one scan that estimates their numbers."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    row = df.agg(*[distinct_estimate(c, types[c], lg_k=10).alias(f"n{i}") for i, c in enumerate(columns)]).first() if columns else []
+    return [c for c, n in zip(columns, row) if (n or 0) > WIDE_VALUES]
 
 
 def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,7 +122,7 @@ def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Pairs with no row where both are present get ``n_rows`` 0 and V 0.0.
     """
     spark = df.sparkSession
-    measured = cramers_v_from_counts(pair_counts(df, columns))
+    measured = cramers_v_from_counts(pair_counts(df, columns, wide_columns(df, columns)))
     all_pairs = spark.createDataFrame(
         [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i + 1, len(columns))],
         "column_a string, column_b string",
@@ -96,10 +136,13 @@ def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def compounding_pairs(
-    df: DataFrame, biased_columns: Sequence[str], v_threshold: float = DEFAULT_V_THRESHOLD
+    df: DataFrame, biased_columns: Sequence[str], v_threshold: float = DEFAULT_V_THRESHOLD, wide: Sequence[str] = ()
 ) -> DataFrame:
-    """Pairs of biased columns whose rounded V reaches ``v_threshold``, in audit order."""
-    v = cramers_v_from_counts(pair_counts(df, biased_columns))
+    """Pairs of biased columns whose rounded V reaches ``v_threshold``, in audit order.
+
+    ``wide`` names those with many distinct values.
+    """
+    v = cramers_v_from_counts(pair_counts(df, biased_columns, wide))
     return v.where(F.col("cramers_v") >= F.lit(v_threshold)).select("column_a", "column_b", "cramers_v")
 
 

@@ -28,6 +28,7 @@ from skewaudit.functions.keywords import DEFAULT_IGNORE, SENSITIVE_KEYWORDS
 from skewaudit.operators.association import (
     DEFAULT_V_THRESHOLD,
     PAIR_SCHEMA,
+    WIDE_VALUES,
     compounding_partners,
     compounding_pairs,
 )
@@ -154,11 +155,11 @@ def audit(
     # One row per column, read twice (biased names now, findings later), so it
     # is materialised once rather than derived from the cells twice.
     measures = column_measures(cells, threshold=threshold).checkpoint(eager=True)
-    biased_rows = measures.where("biased").select("column_name").collect()
-    biased_set = {r["column_name"] for r in biased_rows}
-    biased = [n for n in names if n in biased_set]
+    n_values = {r["column_name"]: r["n_values"] for r in measures.where("biased").select("column_name", "n_values").collect()}
+    biased = [n for n in names if n in n_values]
     if len(biased) >= 2:
-        pairs = compounding_pairs(source, biased, v_threshold).checkpoint(eager=True)
+        wide = [n for n in biased if n_values[n] > WIDE_VALUES]
+        pairs = compounding_pairs(source, biased, v_threshold, wide).checkpoint(eager=True)
     else:
         pairs = spark.createDataFrame([], "column_a string, column_b string, cramers_v double")
     partners = compounding_partners(pairs, cols_df.select("column_name", "position"))
