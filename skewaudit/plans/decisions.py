@@ -19,6 +19,7 @@ from skewaudit.operators.association import compounding_groups, cramers_v
 from skewaudit.operators.audit import AuditResult, audit, audit_summary
 from skewaudit.operators.cells import count_cells
 from skewaudit.operators.columns import audit_column_names
+from skewaudit.operators.drift import audit_drift
 from skewaudit.operators.distribution import approx_top_values, quick_skew_estimate
 from skewaudit.operators.measures import column_measures, contingency, outcome_rates, value_distribution
 from skewaudit.operators.outcomes import grouped_outcome_gaps, intersectional_outcome_rates
@@ -288,6 +289,11 @@ def intersectional_rates(spark: SparkSession, folder: str) -> DataFrame:
     return intersectional_outcome_rates(exports(spark, folder), "gender", "age_band", TARGET)
 
 
+def audit_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export batch audited on its own, with the risk levels of the batch before."""
+    return audit_drift(exports(spark, folder), "batch_id", TARGET)
+
+
 # Durable tables --------------------------------------------------------------------------
 
 def ingest_loan_decisions(spark: SparkSession, folder: str) -> DataFrame:

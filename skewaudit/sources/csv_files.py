@@ -20,8 +20,8 @@ def _typed(name: str, type_name: str) -> Column:
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The CSV files at ``path``, which start with a header, as a table with inferred types.
 
-    All records count for the types; a column without records is text. Integers beyond 64 bits
-    become null. With ``multi_line`` a quoted value may hold line breaks, and each file is read by
+    All records count for the types; a column without records is text, and so is one of integers
+    of which some don't fit into 64 bits. With ``multi_line`` a quoted value may hold line breaks, and each file is read by
     one task; without it, Spark splits large files.
     """
     raw = spark.read.csv(path, header=True, multiLine=multi_line, escape='"')
@@ -35,5 +35,6 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
         for k, name in enumerate(names)
     ]
     # One row per column.
-    types = {row["column_position"]: row["type"] for row in column_types(texts.select(F.inline(F.array(*cells)))).collect()}
+    found = column_types(texts.select(F.inline(F.array(*cells)))).collect()
+    types = {row["column_position"]: "string" if row["type"] == "bigint" and row["too_long"] else row["type"] for row in found}
     return texts.select(*(_typed(f"c{k}", types.get(k, "string")).alias(name) for k, name in enumerate(names)))

@@ -1,6 +1,7 @@
 """Reading CSV files as typed tables."""
 
 from skewaudit import audit
+from skewaudit.plans.files import audit_csv_file
 from skewaudit.sources.csv_files import read_csv
 
 
@@ -28,3 +29,28 @@ def test_a_header_without_records(spark, tmp_path):
     path.write_text("a,b\n")
     table = read_csv(spark, str(path))
     assert table.columns == ["a", "b"] and table.isEmpty()
+
+
+def test_integers_beyond_64_bits_stay_whole(spark, tmp_path):
+    path = tmp_path / "long.csv"
+    path.write_text("code,n\n123456789012345678901234567890,1\n7,-9223372036854775808\n")
+    table = read_csv(spark, str(path))
+    assert dict(table.dtypes) == {"code": "string", "n": "bigint"}
+    assert [tuple(row) for row in table.collect()] == [("123456789012345678901234567890", 1), ("7", -(2**63))]
+
+
+def test_a_failed_explanation_stays_on_its_row_and_reaches_the_review(spark, tmp_path):
+    path = tmp_path / "people.csv"
+    path.write_text("sex,title,town,approved\n" + "".join(f"{'f,Ms' if k % 10 else 'm,Mr'},{'ab'[k % 2]},{k % 3 % 2}\n" for k in range(60)))
+
+    def explain(request: str) -> str:
+        if '"column":"sex"' in request:
+            raise TimeoutError("no answer")
+        return "title is mostly Ms: collect more rows."
+
+    found = audit_csv_file(spark, str(path), "approved", explainer=explain)
+    rows = {row.column_name: row for row in found.findings.collect()}
+    assert rows["sex"].explanation == "Explanation unavailable: no answer" and rows["title"].explanation == "title is mostly Ms: collect more rows."
+    assert rows["town"].explanation is None and rows["sex"].biased and not rows["town"].biased
+    review = found.review.first()
+    assert review.verdict == "not usable: no explanation names sex" and "no answer" in review.prompt and "collect more rows" in review.prompt
