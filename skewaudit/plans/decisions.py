@@ -25,11 +25,13 @@ from skewaudit.operators.measures import column_measures, contingency, outcome_r
 from skewaudit.operators.outcomes import grouped_outcome_gaps, intersectional_outcome_rates
 from skewaudit.operators.report import chart_data, explain_findings, explanation_prompts, grade_audit, review_payload
 from skewaudit.plans.common import store_for
-from skewaudit.sources.decisions import apply_pending_batches, ingest_decisions
+from skewaudit.sources.decisions import apply_pending_batches, compact_current, ingest_decisions
 from skewaudit.sources.tables import read_table
 
 TABLE = "loan_decisions"
 TARGET = "approved"
+#: Changes of the current decisions that readers merge before they are put together.
+MOST_PARTS = 30
 PROTECTED = ("gender", "age_band", "marital_status", "nationality", "ethnicity")
 ASSOCIATION_COLUMNS = (
     "gender",
@@ -298,14 +300,15 @@ def audit_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_loan_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports into the decisions table, dropping exact repeats."""
-    table = store_for(spark, "decisions", folder, TABLE)
+    table = store_for(spark, "decision_batches", folder, TABLE)
     return ingest_decisions(spark, exports(spark, folder), table)
 
 
 def current_loan_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the exports into the current table: latest version per application."""
-    table = store_for(spark, "current_decisions", folder, TABLE)
-    return apply_pending_batches(spark, exports(spark, folder), table)
+    table, rows = store_for(spark, "latest_decisions", folder, TABLE), exports(spark, folder)
+    compact_current(spark, table, rows.schema, MOST_PARTS)
+    return apply_pending_batches(spark, rows, table)
 
 
 def audit_loan_decisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,13 @@ are derived from them:
 * the *current* table keeps only the latest version of each application,
   by ingestion time, so it does not depend on the order batches arrive in.
 
-Loading is idempotent: rows already stored are never written again, so a
-rerun after a stop neither skips nor repeats a batch.
+Loading is idempotent: a rerun after a stop neither skips nor repeats a batch.
+A change writes its own rows only, however large the table is.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,67 +49,84 @@ def distinct_decisions(exports: DataFrame) -> DataFrame:
     return nan_to_null(exports).dropDuplicates()
 
 
+def batch_states(exports: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """What each export batch holds now: the number of its rows and a sum of hashes of ``columns``. One entry per batch."""
+    total = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in columns]).cast("decimal(38,0)"))
+    rows = exports.groupBy(BATCH).agg(F.concat_ws("/", F.count(F.lit(1)), total).alias("state")).collect()
+    return {str(row[BATCH]): row["state"] for row in rows}
+
+
+def changed_batches(found: list[dict], states: dict[str, str]) -> dict[str, str]:
+    """The batches whose state no commit has recorded: new ones, and those that got further rows since."""
+    known: dict[str, str] = {}
+    for commit in found:
+        known.update(commit["note"].get("batches", {}))
+    return {batch: state for batch, state in states.items() if known.get(batch) != state}
+
+
+def _in_batches(df: DataFrame, batches: Iterable[str]) -> DataFrame:
+    """The rows of ``df`` in some batches; a batch may have no number."""
+    numbers = [int(batch) for batch in batches if batch != "None"]
+    inside = F.col(BATCH).isin(numbers)
+    return df.where(inside | F.col(BATCH).isNull() if "None" in batches else inside)
+
+
 def ingest_decisions(spark: SparkSession, exports: DataFrame, table: str) -> DataFrame:
-    """Append the distinct rows of ``exports`` not yet in ``table``; return the table.
+    """Load the distinct rows of ``exports`` into ``table``, batch by batch; return the table.
 
-    The table is Parquet partitioned by ``batch_id``. New rows are found with a
-    null-safe anti-join against the stored rows of the same batches (dynamic
-    partition pruning reads only those), so running again, or after a stop
-    part-way through, adds nothing twice. A log of loaded batches is kept in
-    ``table/_loaded_batches``.
+    Only batches that are new, or have changed since they were loaded, are
+    read again and written, each as a whole and partitioned by ``batch_id``.
+    The commit names them with their state, and of each batch the newest copy
+    counts, so running again, or after a stop part-way through, neither skips
+    nor repeats one. No stored row is read to find out what is new.
     """
     schema = exports.schema
-    incoming = distinct_decisions(exports)
-    data_path = f"{table.rstrip('/')}/data"
-    log_path = f"{table.rstrip('/')}/_loaded_batches"
-    if snapshots.exists(spark, data_path):
-        stored = spark.read.schema(schema).parquet(data_path)
-        cond = [incoming[c].eqNullSafe(stored[c]) for c in schema.names]
-        fresh = incoming.join(stored, cond, "left_anti")
-    else:
-        fresh = incoming
-    fresh = fresh.select(*schema.names)
-    fresh.write.mode("append").partitionBy(BATCH).parquet(data_path)
-    loaded = spark.read.schema(schema).parquet(data_path).select(BATCH).distinct()
-    loaded.write.mode("overwrite").parquet(f"{log_path}/{uuid.uuid4().hex}")
-    return spark.read.schema(schema).parquet(data_path).select(*schema.names)
-
-
-def upsert_current(
-    spark: SparkSession, updates: DataFrame, table: str, version: int, note: dict | None = None
-) -> str:
-    """Merge ``updates`` into the current table under ``table``; return the snapshot path.
-
-    The new snapshot is the previous one plus the updates, reduced to the
-    latest version per application, so a stored version is never replaced by
-    an older one and replaying a change alters nothing. Committed as
-    ``version`` (see :mod:`skewaudit.sources.snapshots`).
+    pending = changed_batches(snapshots.commits(spark, table), batch_states(exports, exports.columns))
+    if pending:
+        fresh = distinct_decisions(_in_batches(exports, pending)).repartition(BATCH, F.pmod(F.xxhash64(KEY), F.lit(8)))
+        snapshots.commit_snapshot(spark, table, fresh, snapshots.next_version(spark, table), {"batches": pending}, partition_by=BATCH)
+    newest = {batch: commit["snapshot"] for commit in snapshots.commits(spark, table) for batch in commit["note"]["batches"]}
+    stored = spark.createDataFrame([], schema)
+    for path in dict.fromkeys(newest.values()):
+        part = spark.read.schema(schema).parquet(path).select(*schema.names)
+        stored = stored.unionByName(_in_batches(part, [batch for batch, own in newest.items() if own == path]))
+    return stored
+
+
+def upsert_current(spark: SparkSession, updates: DataFrame, table: str, version: int, note: dict | None = None) -> None:
+    """Add ``updates`` to the current table as change ``version``: the latest version of each application among them, and nothing else.
+
+    :func:`read_current` merges the changes, so a stored version is never
+    replaced by an older one and replaying a change alters nothing.
     """
-    previous = snapshots.latest_commit(spark, table)
-    merged = nan_to_null(updates)
-    if previous is not None:
-        merged = spark.read.schema(updates.schema).parquet(previous["snapshot"]).unionByName(merged)
-    return snapshots.commit_snapshot(spark, table, latest_versions(merged), version, note)
+    snapshots.commit_snapshot(spark, table, latest_versions(nan_to_null(updates)), version, note)
 
 
 def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The latest committed snapshot of a current table (empty if none yet)."""
-    return snapshots.read_latest(spark, table, schema)
+    """The current table (empty if there is none yet): the latest version of each application over all changes."""
+    found = snapshots.parts(snapshots.commits(spark, table))
+    if not found:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*[commit["snapshot"] for commit in found])
+    return rows if len(found) == 1 else latest_versions(rows)
+
+
+def compact_current(spark: SparkSession, table: str, schema, most_parts: int = 1) -> None:
+    """Merge the changes of a current table into one part, if it has more than ``most_parts``; earlier files stay for those who still read them."""
+    found = snapshots.parts(snapshots.commits(spark, table))
+    if len(found) > most_parts:
+        snapshots.commit_snapshot(spark, table, read_current(spark, table, schema), found[-1]["version"], whole=True)
 
 
 def apply_pending_batches(spark: SparkSession, exports: DataFrame, table: str) -> DataFrame:
-    """Merge every export batch not yet applied into the current table; return the table.
+    """Merge every export batch that is new or has changed into the current table; return the table.
 
-    The applied batch ids are recorded in each commit, so a rerun after a stop
-    applies only what is missing; applying a batch twice would not change the
-    result anyway, because the merge keeps the latest version per application.
+    Each commit records the batches that it applied with their state, so a
+    rerun after a stop applies only what is missing, and rows added to a batch
+    later are found. All rows of a changed batch are merged again, which alters
+    nothing for those that were applied before.
     """
-    done = set()
-    for c in snapshots.commits(spark, table):
-        done.update(c.get("note", {}).get("batches", []))
-    batches = sorted(int(r[BATCH]) for r in exports.select(BATCH).distinct().collect())
-    pending = [b for b in batches if b not in done]
+    pending = changed_batches(snapshots.commits(spark, table), batch_states(exports, [KEY, VERSION]))
     if pending:
-        todo = exports.where(F.col(BATCH).isin(pending))
-        upsert_current(spark, todo, table, snapshots.next_version(spark, table), {"batches": pending})
-    return read_current(spark, table, exports.schema).transform(nan_to_null)
+        upsert_current(spark, _in_batches(exports, pending), table, snapshots.next_version(spark, table), {"batches": pending})
+    return read_current(spark, table, exports.schema)

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from skewaudit.functions.rounding import rnd
 from skewaudit.functions.text import as_text, numeric_outcome, utc_month
 from skewaudit.sources import snapshots
-from skewaudit.sources.decisions import latest_versions
-from skewaudit.sources.tables import nan_to_null
+from skewaudit.sources.decisions import compact_current, read_current, upsert_current
 
 CELL_COLUMNS = (
     "gender",
@@ -79,29 +78,30 @@ def _keyed_upsert(spark: SparkSession, table: str, keys: Sequence[str]):
         if snapshots.exists(spark, commit):
             return
         previous = snapshots.latest_commit(spark, table)
-        merged = batch
-        if previous is not None:
-            old = spark.read.schema(batch.schema).parquet(previous["snapshot"])
-            cond = [old[k].eqNullSafe(batch[k]) for k in keys]
-            merged = old.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-        snapshots.commit_snapshot(spark, table, merged, version)
+        batch.persist()  # it is read twice, and comes from the stream's aggregation
+        try:
+            merged = batch
+            if previous is not None:
+                old = spark.read.schema(batch.schema).parquet(previous["snapshot"])
+                cond = [old[k].eqNullSafe(batch[k]) for k in keys]
+                merged = old.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
+            snapshots.commit_snapshot(spark, table, merged, version)
+        finally:
+            batch.unpersist()
 
     return merge
 
 
+#: Micro-batches whose rows readers merge before they are put together.
+MOST_PARTS = 30
+
+
 def _latest_merge(spark: SparkSession, table: str):
-    """``foreachBatch`` function keeping the latest version per application."""
+    """``foreachBatch`` function adding a batch's latest version of each application to the current table."""
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        version = int(epoch_id) + 1
-        commit = f"{table.rstrip('/')}/_commits/{version:020d}.json"
-        if snapshots.exists(spark, commit):
-            return
-        previous = snapshots.latest_commit(spark, table)
-        merged = nan_to_null(batch)
-        if previous is not None:
-            merged = spark.read.schema(batch.schema).parquet(previous["snapshot"]).unionByName(merged)
-        snapshots.commit_snapshot(spark, table, latest_versions(merged), version)
+        compact_current(spark, table, batch.schema, MOST_PARTS)
+        upsert_current(spark, batch, table, int(epoch_id) + 1)
 
     return merge
 
@@ -121,7 +121,7 @@ def current_decisions_stream(spark: SparkSession, exports: DataFrame, store: str
     """Keep the current-decisions table (latest version per application) up to date."""
     table = f"{store}/table"
     _run(exports, f"{store}/checkpoint", _latest_merge(spark, table), "append")
-    return snapshots.read_latest(spark, table, exports.schema)
+    return read_current(spark, table, exports.schema)
 
 
 def audit_cells_stream(

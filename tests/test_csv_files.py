@@ -44,7 +44,7 @@ def test_a_failed_explanation_stays_on_its_row_and_reaches_the_review(spark, tmp
     path.write_text("sex,title,town,approved\n" + "".join(f"{'f,Ms' if k % 10 else 'm,Mr'},{'ab'[k % 2]},{k % 3 % 2}\n" for k in range(60)))
 
     def explain(request: str) -> str:
-        if '"column":"sex"' in request:
+        if '{"column":"sex","protected_because"' in request:
             raise TimeoutError("no answer")
         return "title is mostly Ms: collect more rows."
 
