@@ -21,15 +21,19 @@ from skewaudit.operators.cells import count_cells
 from skewaudit.operators.columns import audit_column_names
 from skewaudit.operators.drift import audit_drift
 from skewaudit.operators.distribution import approx_top_values, quick_skew_estimate
+from skewaudit.operators.groups import disadvantaged_groups, guess_attributes, leakage_report, unexplained_outcome_gaps
 from skewaudit.operators.measures import column_measures, contingency, outcome_rates, value_distribution
 from skewaudit.operators.outcomes import grouped_outcome_gaps, intersectional_outcome_rates
 from skewaudit.operators.report import chart_data, explain_findings, explanation_prompts, grade_audit, review_payload
 from skewaudit.plans.common import store_for
-from skewaudit.sources.decisions import apply_pending_batches, compact_current, ingest_decisions
+from skewaudit.sources.decisions import apply_pending_batches, compact_current, current_decisions, ingest_decisions
 from skewaudit.sources.tables import read_table
 
 TABLE = "loan_decisions"
 TARGET = "approved"
+#: Columns that may give protected attributes away, the most telling first, and 2025-07-01 UTC in microseconds: what came before is learned from.
+LEAKING = ("residence_zone", "employment")
+LEARNED_UNTIL = 1_751_328_000_000_000
 #: Changes of the current decisions that readers merge before they are put together.
 MOST_PARTS = 30
 PROTECTED = ("gender", "age_band", "marital_status", "nationality", "ethnicity")
@@ -291,6 +295,28 @@ def intersectional_rates(spark: SparkSession, folder: str) -> DataFrame:
     return intersectional_outcome_rates(exports(spark, folder), "gender", "age_band", TARGET)
 
 
+def unexplained_outcome_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Approval gaps of protected groups that remain among applications of the same credit grade and product."""
+    return unexplained_outcome_gaps(exports(spark, folder), [*PROTECTED, "has_disability"], ["credit_grade", "product"], TARGET)
+
+
+def hidden_disadvantaged_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of protected attributes that are approved less often than every broader group."""
+    return disadvantaged_groups(exports(spark, folder), [*PROTECTED, "has_disability"], TARGET)
+
+
+def protected_attribute_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Guesses of each protected attribute of later applications from columns that stay when it is dropped.
+
+    The share guessed right by attribute is stored as a report, beside that of the most frequent value.
+    """
+    current = current_decisions(exports(spark, folder)).select("application_id", *PROTECTED, *LEAKING, "submitted_at")
+    later = F.unix_micros("submitted_at") >= LEARNED_UNTIL
+    guesses = guess_attributes(current.where(~later), current.where(later), "application_id", PROTECTED, LEAKING).checkpoint(eager=True)
+    leakage_report(guesses).write.parquet(f"{store_for(spark, 'leakage_reports', folder, TABLE)}/{uuid.uuid4().hex}")
+    return guesses
+
+
 def audit_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every export batch audited on its own, with the risk levels of the batch before."""
     return audit_drift(exports(spark, folder), "batch_id", TARGET)
