@@ -102,10 +102,10 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> D
 def cut_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """doc_id and text of every document, without the words that repeat a passage and the gaps behind them."""
     found = find_passages(docs, items, width).where(F.size("spans") > 0).select("doc_id", "text_hash", "spans").distinct()
-    found = found.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "spans")
+    found = found.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), F.col("spans").alias("cut: spans"))
     hit = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["hit_hash"])
     word_start = f"(?<={GAP_CHARACTER})(?!{GAP_CHARACTER})"
-    pieces = docs.join(found, hit, "left").select("doc_id", "text", "spans", F.split("text", word_start).alias("pieces"))
+    pieces = docs.join(found, hit, "left").select("doc_id", "text", F.col("cut: spans").alias("spans"), F.split("text", word_start).alias("pieces"))
     first = F.when(F.rlike("text", F.lit(f"^{GAP_CHARACTER}")), 1).otherwise(0)
     clean = F.filter("pieces", lambda piece, k: ~F.exists("spans", lambda span: (k - first >= span["at"]) & (k - first < span["end"])))
     return pieces.select("doc_id", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(clean, "")).alias("text"))

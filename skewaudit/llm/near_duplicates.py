@@ -13,6 +13,7 @@ all of the family, in blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,14 +27,24 @@ from skewaudit.llm.components import connected_components
 from skewaudit.llm.storage import stored
 from skewaudit.llm.words import chunks, mix, shingle_sets
 
-#: With 28 bands of 6, two sets of similarity 0.85 share no band with a probability of 2 in a million.
-BANDS, BAND_SIZE = 28, 6
+#: How probable it is at most that two sets share no band, though they are just similar enough.
+MISSED = 2e-6
 BLOCK_ROWS = 2000
 
 SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 SETS = "node long, size long, shingles array<long>"
 
 
+def bands_for(percent: int) -> tuple[int, int]:
+    """Number and size of the bands that find sets of a similarity of ``percent`` in a hundred: 28 bands of 6 coordinates for 85.
+
+    A band agrees with a probability of about a third then, so that far less similar sets rarely meet.
+    """
+    similarity = min(max(percent, 1), 99) / 100
+    size = max(1, round(math.log(0.35) / math.log(similarity)))
+    return math.ceil(math.log(MISSED) / math.log(1 - similarity**size)), size
+
+
 def similarity_sketches(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """A row of ``size`` coordinates for each set; the set ``k`` has the hashes from bound ``k`` to ``k + 1``.
 
@@ -58,15 +69,15 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int, n_bands: int, band_size: int) -> Iterator[pa.RecordBatch]:
     names = [column.split()[0] for column in SKETCHES.split(", ")]
     for batch in batches:
         at = 0
         for texts in chunks(text.as_py() for text in batch.column(1)):
             hashes, bounds = shingle_sets(texts, width)
-            sketch = similarity_sketches(hashes, bounds, BANDS * BAND_SIZE).reshape(-1, BANDS, BAND_SIZE)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), sketch.shape[:2])
-            for k in range(BAND_SIZE):
+            sketch = similarity_sketches(hashes, bounds, n_bands * band_size).reshape(-1, n_bands, band_size)
+            keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), sketch.shape[:2])
+            for k in range(band_size):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + sketch[:, :, k])
             totals = [np.concatenate([[np.uint64(0)], mix(hashes + np.uint64(s)).cumsum(dtype=np.uint64)]) for s in (1, 2)]
             n = np.diff(bounds)
@@ -76,7 +87,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                     batch.column(0).slice(at, len(texts)),
                     pa.array(n.astype(np.int64)),
                     *(pa.array((t[bounds[1:]] - t[bounds[:-1]]).view(np.int64)) for t in totals),
-                    _lists(np.ascontiguousarray(keys).ravel(), np.arange(len(texts) + 1) * BANDS),
+                    _lists(np.ascontiguousarray(keys).ravel(), np.arange(len(texts) + 1) * n_bands),
                 ],
                 names,
             )
@@ -122,7 +133,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     kept. Rows with the same doc_id belong to one component. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(docs.mapInArrow(partial(_sketch, width=width), SKETCHES), "sketches")
+    n_bands, band_size = bands_for(percent)
+    sketches = stored(docs.mapInArrow(partial(_sketch, width=width, n_bands=n_bands, band_size=band_size), SKETCHES), "sketches")
 
     # Equal sets are one node, named by the smallest doc_id.
     same = ["n_shingles", "set_a", "set_b"]

@@ -17,7 +17,7 @@ SECRET_WORDS = "token|secret|passw|passphrase|pass(?![a-z])|pwd|api|key|auth|bea
 HARMLESS_WORDS = "sha|md5|commit|checksum|digest|uuid|hash|version|revision|etag"
 #: A secret's name with its sign, and the whole value behind it: what is between quotes, or all up to the next space.
 NAMED_VALUE = (
-    rf"(?i)((?:{SECRET_WORDS})(?:or[dt]|d)?s?[0-9]{{0,3}}(?:[_-][a-z0-9_-]{{0,20}})?[\"'`\]]{{0,2}}\s{{0,3}}(?:=>|:=|[:=])\s{{0,3}})"
+    rf"(?i)((?:{SECRET_WORDS})(?:or[dt]|d)?s?[0-9]{{0,3}}(?:[_-][a-z0-9_-]{{0,200}}+)?[\"'`\]]{{0,2}}\s{{0,3}}(?:=>|:=|[:=])\s{{0,3}})"
     r"""("(?:[^"\\\n]++|\\.){1,1000}+"|'(?:[^'\\\n]++|\\.){1,1000}+'|`[^`\n]++`|\S++)"""
 )
 FEATURES = [
@@ -168,9 +168,10 @@ def _mask(text: Column, secret: Column) -> Column:
 def mask_secrets(docs: DataFrame, dictionary: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """doc_id and text of every document of ``docs``, with MARK in place of each secret."""
     found = find_secrets(docs, dictionary, findings).where(F.size("secrets") > 0).distinct()
-    found = found.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), "secrets")
-    hit = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["hit_hash"])
-    longest_first = F.array_sort("secrets", lambda one, other: F.length(other) - F.length(one))
+    # Names that no column of the documents is likely to have.
+    found = found.select(F.col("doc_id").alias("secrets: doc_id"), F.col("text_hash").alias("secrets: text"), F.col("secrets").alias("secrets: found"))
+    hit = docs["doc_id"].eqNullSafe(found["secrets: doc_id"]) & (F.xxhash64(docs["text"]) == found["secrets: text"])
+    longest_first = F.array_sort("secrets: found", lambda one, other: F.length(other) - F.length(one))
     masked = F.aggregate(longest_first, F.col("text"), _mask)
     return docs.join(found, hit, "left").withColumn("text", F.coalesce(masked, "text")).select(*docs.columns)
 

@@ -29,15 +29,16 @@ class Encoder:
     """Encodes texts with a byte-level tokenizer, each distinct segment once.
 
     The ids of a text are bytes: little-endian unsigned 32-bit integers, ended by ``end_id``.
-    Strings of special tokens are ordinary text.
+    A special token's string inside a text is that token, as the library has it, or ordinary
+    text if ``plain`` is set.
     """
 
-    def __init__(self, path: str, end_id: int = 0):
+    def __init__(self, path: str, end_id: int = 0, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
         self.end = np.array([end_id], dtype="<u4").tobytes()
         vocabulary = self.tokenizer.get_vocab()
         # In a byte-level vocabulary each character stands for one byte.

@@ -75,7 +75,6 @@ def test_token_files_give_back_every_id(spark, copies, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     rows = sorted(copies.collect(), key=lambda row: (row.doc_id is not None, row.doc_id))
     ids = [np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0], "<u4") for row in rows]
     manifest = token_files.write_token_files(copies, tokenizer_path(), str(tmp_path))
@@ -93,14 +92,15 @@ def test_token_files_give_back_every_id(spark, copies, tmp_path):
             assert reader.read(999_999) == []
 
 
-def test_segments_give_the_ids_of_whole_texts(monkeypatch):
+@pytest.mark.parametrize("plain", [False, True])
+def test_segments_give_the_ids_of_whole_texts(monkeypatch, plain):
     # Made-up texts of characters that tokenizers treat in different ways; a small memory turns over often.
     monkeypatch.setattr(tokens, "REMEMBERED", 50)
     monkeypatch.setattr(tokens, "CHUNK_CHARS", 500)
     parts = ["a", "Z", "\u00e9", " ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u200b", "\u3000", ",", "'s", "9", "\u6f22", "\U0001f389", "<|endoftext|>", "$", "the ", " of"]
     pick = random.Random(3)
     texts = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(3000)]
-    encoder = tokens.Encoder(tokenizer_path())
+    encoder = tokens.Encoder(tokenizer_path(), plain=plain)
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert list(encoder.encode(texts)) == [np.array([*e.ids, 0], dtype="<u4").tobytes() for e in whole]
 
@@ -212,6 +212,30 @@ def test_copies_of_one_text_do_not_set_what_fits(spark):
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 1000
 
 
+def test_texts_without_labels_or_in_a_rare_language_stay(spark):
+    common = [(k, " ".join(prose(k, 40)), "aa") for k in range(200)]
+    docs = spark.createDataFrame([*common, (900, "schrank pfund zwolf kraft sturz", "bb"), (901, None, "bb")], "doc_id long, text string, lang string")
+    kept = {row.doc_id: row.lang for row in language_id.keep_explained(docs).collect()}
+    assert kept == {k: "aa" for k in range(200)} | {900: "bb"}
+    assert language_id.keep_explained(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 202
+
+
+def test_emoji_are_no_letters():
+    assert not language_id.letter_sequences(["\U0001f389\U0001f600 \U000e0041"])[0].any() and language_id.letter_sequences(["\U00020000"])[0].any()
+
+
+def test_bands_find_what_is_just_similar_enough():
+    assert near_duplicates.bands_for(85) == (28, 6)
+    for percent in (1, 30, 50, 80, 95, 100):
+        bands, size = near_duplicates.bands_for(percent)
+        assert (1 - min(percent, 99) ** size / 100**size) ** bands <= 2e-6
+
+
+def test_the_pipeline_keeps_one_of_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "one two", "x")] * 3 + [(2, "one two", "x"), (3, None, "x"), (4, "three", "x")], "doc_id long, text string, kept string")
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3, 4]
+
+
 def test_quality_of_held_out_rows():
     draw = random.Random(5)
     good = [" ".join(prose(k, draw.randrange(5, 200))).capitalize() + "." for k in range(150)]
@@ -240,11 +264,11 @@ def test_short_secrets_and_those_with_punctuation_are_masked(spark):
     rows = [(k, f'some words token = "{code()}" and more') for k in range(40)] + [(100 + k, f"the morningtravelwinterpaper{k} commit {code()} of it") for k in range(40)]
     texts = {
         'password = "Tr0ub4dor&3" and more': 'password = "[secret]" and more', "DB_PASSWORD=hq7!x, then hq7!xy": "DB_PASSWORD=[secret], then hq7!xy",
-        "{'pwd': 'zK4 $v(9 tq'}": "{'pwd': '[secret]'}", "the key: morning light": "the key: morning light", "an author: Xq7z5": "an author: Xq7z5",
+        'password_for_the_production_database = "a&b3!"': 'password_for_the_production_database = "[secret]"', "{'pwd': 'zK4 $v(9 tq'}": "{'pwd': '[secret]'}", "the key: morning light": "the key: morning light", "an author: Xq7z5": "an author: Xq7z5",
     }
     words = spark.createDataFrame([(w,) for w in prose(1, 200)], "word string")
     for others in (rows, []):
-        docs = spark.createDataFrame([*others, *((900 + k, text) for k, text in enumerate(texts))], DOCS)
+        docs = spark.createDataFrame([*others, *((900 + k, text) for k, text in enumerate(texts))], DOCS).withColumn("secrets", F.lit("of the documents"))
         masked = {row.doc_id: row.text for row in secret_scan.mask_secrets(docs, words).collect()}
         assert [masked[900 + k] for k in range(len(texts))] == list(texts.values())
 
