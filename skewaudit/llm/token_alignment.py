@@ -10,6 +10,7 @@ which add them up for their own documents. No step holds more than a few runs of
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 from collections.abc import Iterable, Iterator
@@ -34,7 +35,9 @@ from skewaudit.llm.words import chunks
 
 #: Pieces of a text that starts with a space. Neither tokenizer has a token that reaches from one into the next.
 SEGMENT = regex.compile(rf"[{SPACE}]*+[^{SPACE}]++(?:(?! )[{SPACE}][{SPACE}]*+[^{SPACE}]*+)*+|[{SPACE}]++")
-REMEMBERED = 100_000
+REMEMBERED = 250_000
+#: New segments that are encoded as one text.
+TOGETHER = 500
 
 RESIDUES, FAN_IN, RUN_LINKS = 16, 32, 2_000_000
 
@@ -64,15 +67,61 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id("▁")
+        self.widths_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.widths_a[list(self.bytes_a)] = list(map(len, self.bytes_a.values()))
+        self.widths_b = np.array(list(map(len, self.bytes_b)))
+        #: How ids are written within a group and at the end of its side, first those of A, then those of B.
+        self.first_b = 2 * len(self.widths_a)
+        self.texts = [f"{i}{end}" for side, stop in ((self.widths_a, "|"), (self.widths_b, ";")) for i in range(len(side)) for end in (",", stop)]
         #: Segment: its groups, its links (pairs as 64-bit integers, B's id in the high half) and its tokens of A and of B; None if they lose bytes.
         self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
 
     def _learn(self, new: list[str]) -> None:
-        encoded_a = self.a.encode_batch_fast(new, add_special_tokens=False)
-        encoded_b = self.b.encode([segment[1:] for segment in new], num_threads=1)
-        for segment, a, b in zip(new, encoded_a, encoded_b):
+        """Align new segments. Those that end in no white space are encoded together, since tokens don't join them, and cut up again by their lengths."""
+        joined = [segment for segment in new if segment[0] == " " and not segment[-1].isspace()]
+        alone = [segment for segment in new if segment[0] != " " or segment[-1].isspace()]
+        blocks = [joined[k : k + TOGETHER] for k in range(0, len(joined), TOGETHER)]
+        texts = ["".join(block) for block in blocks]
+        encoded_a = [encoding.ids for encoding in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded_b = self.b.encode([text[1:] for text in texts], num_threads=1)
+        segments, all_a, all_b = [], [], []
+        for block, text, a, b in zip(blocks, texts, encoded_a, encoded_b):
+            if b"".join(map(self.bytes_a.__getitem__, a)) == text.encode() == b"".join(map(self.bytes_b.__getitem__, b)):
+                segments += block
+                all_a += a
+                all_b += b
+            else:  # some segment loses bytes
+                alone += block
+        if segments:
+            self._align_all(segments, np.array(all_a), np.array(all_b))
+        encoded_a = self.a.encode_batch_fast(alone, add_special_tokens=False)
+        encoded_b = self.b.encode([segment[1:] for segment in alone], num_threads=1)
+        for segment, a, b in zip(alone, encoded_a, encoded_b):
             self.known[segment] = self._align(segment.encode(), a.ids, b if segment != " " else [self.space])
 
+    def _align_all(self, segments: list[str], a: np.ndarray, b: np.ndarray) -> None:
+        """Align many segments, given the tokens of all of them in a row."""
+        ends_a, ends_b = np.cumsum(self.widths_a[a]), np.cumsum(self.widths_b[b])
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        last_a, last_b = np.searchsorted(ends_a, common), np.searchsorted(ends_b, common)
+        links = (b[last_b].astype("<i8") << 32 | a[last_a]).tobytes()
+
+        # All tokens by group, A's before B's. The number of a token's text is twice its id, and 1 more at the end of its side of a group.
+        place_a = np.arange(len(a)) + np.append(0, last_b + 1)[np.searchsorted(common, ends_a)]
+        place_b = np.arange(len(b)) + (last_a + 1)[np.searchsorted(common, ends_b)]
+        number = np.empty(len(a) + len(b), np.int64)
+        number[place_a], number[place_b] = 2 * a, 2 * b + self.first_b
+        number[place_a[last_a]] += 1
+        number[place_b[last_b]] += 1
+        texts = list(map(self.texts.__getitem__, number.tolist()))
+
+        ends = np.cumsum([len(segment.encode()) for segment in segments])
+        stops = (np.searchsorted(own, ends) + 1 for own in (common, ends_a, ends_b))
+        link = at_a = at_b = 0
+        for segment, stop, stop_a, stop_b in zip(segments, *(own.tolist() for own in stops)):
+            self.known[segment] = "".join(texts[at_a + at_b : stop_a + stop_b])[:-1], links[8 * link : 8 * stop], stop_a - at_a, stop_b - at_b
+            link, at_a, at_b = stop, stop_a, stop_b
+
     def _align(self, data: bytes, a: list[int], b: list[int]) -> tuple[str, bytes, int, int] | None:
         parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if b"".join(parts_a) != data or b"".join(parts_b) != data:
@@ -144,24 +193,28 @@ def _runs(run: int, links: list[bytes]) -> Iterator[dict]:
 
 def _collect(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str, run_links: int) -> Iterator[pa.RecordBatch]:
     """A row for each document and one for each residue of each run."""
-    aligner, run, links, held = Aligner(path_a, path_b), TaskContext.get().partitionId() << 32, [], 0
-    for batch in batches:
-        at = 0
-        for texts in chunks(text.as_py() for text in batch.column(1)):
-            rows = []
-            for doc_id, (groups, own, n_a, n_b) in zip(batch.column(0).slice(at, len(texts)).to_pylist(), aligner.align(texts)):
-                digest = sha256(groups.encode()).hexdigest() if groups else ""
-                rows.append({"run": run, "place": len(links), "doc_id": doc_id, "n_a": n_a, "n_b": n_b, "n_groups": len(own) // 8, "groups_sha256": digest})
-                links.append(own)
-                held += len(own) // 8
-                if held >= run_links:
-                    yield _batch(rows)
-                    rows = []
-                    yield from (_batch([row]) for row in _runs(run, links))
-                    run, links, held = run + 1, [], 0
-            yield _batch(rows)
-            at += len(texts)
-    yield from (_batch([row]) for row in _runs(run, links))
+    gc.disable()  # nothing here refers to itself, and looking through all that is remembered takes long
+    try:
+        aligner, run, links, held = Aligner(path_a, path_b), TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            at = 0
+            for texts in chunks(text.as_py() for text in batch.column(1)):
+                rows = []
+                for doc_id, (groups, own, n_a, n_b) in zip(batch.column(0).slice(at, len(texts)).to_pylist(), aligner.align(texts)):
+                    digest = sha256(groups.encode()).hexdigest() if groups else ""
+                    rows.append({"run": run, "place": len(links), "doc_id": doc_id, "n_a": n_a, "n_b": n_b, "n_groups": len(own) // 8, "groups_sha256": digest})
+                    links.append(own)
+                    held += len(own) // 8
+                    if held >= run_links:
+                        yield _batch(rows)
+                        rows = []
+                        yield from (_batch([row]) for row in _runs(run, links))
+                        run, links, held = run + 1, [], 0
+                yield _batch(rows)
+                at += len(texts)
+        yield from (_batch([row]) for row in _runs(run, links))
+    finally:
+        gc.enable()
 
 
 def _entries(pairs: bytes, totals: bytes) -> Iterator[tuple[int, int]]:
