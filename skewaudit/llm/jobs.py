@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewaudit.llm import decontamination, language_id, near_duplicates, packing, quality, secret_scan, sharding, token_alignment, token_counts, token_files
+from skewaudit.llm import decontamination, language_id, line_links, near_duplicates, packing, quality, secret_scan, sharding, token_alignment, token_counts, token_files
 from skewaudit.llm.tokens import tokenizer_path
 
 
@@ -67,8 +67,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Sixteen shards of equal row counts that keep documents with equal texts together."""
-    dealt = sharding.shard(_documents(spark, folder))
+    """Sixteen shards of equal row counts that keep equal texts together, and documents that share long lines where they can."""
+    docs = _documents(spark, folder)
+    dealt = sharding.shard(docs, links=line_links.shared_lines(docs))
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return dealt.select("doc_id", "size", "text_crc32", law, "shard", F.col("slot").cast("long"), grown)
 

@@ -11,6 +11,8 @@ from skewaudit.llm.storage import stored
 
 #: Groups of more than this share of a shard are placed first. There are at most 16 of them for each shard.
 LARGE_GROUP = 1 / 16
+#: How often documents may move towards the documents that they are linked with.
+ROUNDS = 8
 
 
 def numbered(df: DataFrame, key: str, order: list[str], name: str, n_rows: int, together: str | None = None) -> DataFrame:
@@ -88,11 +90,79 @@ def propagate(nodes: DataFrame, quotas: list[int]) -> DataFrame:
     return found
 
 
-def shard(docs: DataFrame, shards: int = 16) -> DataFrame:
+def _wishes(places: DataFrame, edges: DataFrame) -> DataFrame:
+    """Nodes with more links into another shard than into their own: node, n, shard, target (the shard with the most), loss.
+
+    Of shards with equally many links, a node prefers that of its largest neighbour, so that
+    neighbours that lie apart choose the same one.
+    """
+    there = places.select(F.col("node").alias("b"), F.col("shard").alias("target"))
+    pulls = edges.join(there, "b").groupBy(F.col("a").alias("node"), "target").agg(F.sum("links").alias("pull"), F.max("b").alias("largest"))
+    home = F.col("target") == F.col("shard")
+    choice = F.max(F.when(~home, F.struct("pull", "largest", "target"))).alias("best")
+    own = F.coalesce(F.max(F.when(home, F.col("pull"))), F.lit(0))
+    chosen = pulls.join(places.where("movable"), "node").groupBy("node", "n", "shard").agg(choice, own.alias("own"))
+    return chosen.where("best.pull > own").select("node", "n", "shard", "best.target", (F.col("own") - F.col("best.pull")).alias("loss"))
+
+
+def follow_links(places: DataFrame, edges: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+    """Move nodes to the shards of most of their neighbours; no shard's number of rows changes.
+
+    ``places`` has node, n (its rows), shard and movable, ``edges`` has a, b and links, in both
+    directions. In each round a random half of the nodes that would gain asks to move, so that
+    neighbours don't just change places. As many nodes of a size go from one shard to another
+    as come back: first those that want to, then nodes without links, each on offer in one round.
+    Returns ``places`` with the new shards.
+    """
+    lane, back = ["shard", "target", "n"], [F.col("target").alias("shard"), F.col("shard").alias("target"), "n"]
+    linked = edges.select(F.col("a").alias("node")).distinct()
+    places = stored(places.join(linked.withColumn("linked", F.lit(True)), "node", "left"), "places")
+    n_nodes = places.count()
+    for round_ in range(rounds):
+        wishes = stored(_wishes(places, edges), "wishes")
+        if wishes.isEmpty():
+            break
+        draw = F.xxhash64("node", F.lit(round_))
+        asking = wishes.where(F.pmod(draw, F.lit(2)) == 0).withColumn("asks", F.lit(True))
+        elsewhere = F.pmod(F.col("shard") + 1 + F.pmod(draw, F.lit(max(shards - 1, 1))), F.lit(shards)).cast("int")
+        on_offer = places.where("movable and linked is null").where(F.pmod(F.xxhash64("node"), F.lit(rounds)) == round_)
+        offers = on_offer.select("node", "n", "shard", elsewhere.alias("target"), F.lit(0).cast("long").alias("loss"), F.lit(False).alias("asks"))
+        ready = stored(asking.unionByName(offers), "ready")
+        counts = ready.groupBy(lane).agg(F.count_if("asks").alias("asked"), F.count("*").alias("all"))
+        returning = counts.select(*back, F.col("asked").alias("asked_back"), F.col("all").alias("all_back"))
+        going = F.least(F.greatest("asked", "asked_back"), "all", "all_back")
+        exchanged = stored(counts.join(returning, lane).select(*lane, "asked", going.alias("going")).where("going > 0"), "exchanged")
+        queue = stored(ready.join(exchanged, lane).withColumn("lane", F.struct(*lane, "asks")), "queue")
+        place = F.col("number") + F.when(F.col("asks"), 0).otherwise(F.col("asked"))
+        moved = numbered(queue, "lane", ["loss", "node"], "number", n_nodes).where(place < F.col("going")).select("node", "target")
+        places = stored(places.join(moved, "node", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target"), "places")
+    return places.drop("linked")
+
+
+def _regrouped(dealt: DataFrame, links: DataFrame, shards: int) -> DataFrame:
+    """``dealt`` (with group and large) after its groups of equal texts have followed ``links`` between documents."""
+    named = dealt.where("doc_id is not null").groupBy("doc_id").agg(F.min("group").alias("group"))
+    ends = links.join(named.select(F.col("doc_id").alias("a"), F.col("group").alias("from")), "a").join(
+        named.select(F.col("doc_id").alias("b"), F.col("group").alias("to")), "b"
+    )
+    pairs = stored(ends.where("from != to").groupBy("from", "to").agg(F.count("*").alias("links")), "pairs")
+    both = pairs.select(F.col("from").alias("a"), F.col("to").alias("b"), "links").union(pairs.select("to", "from", "links"))
+    edges = stored(both.groupBy("a", "b").agg(F.sum("links").alias("links")), "edges")
+    movable = ~F.max("large") & (F.min("shard") == F.max("shard"))
+    places = dealt.groupBy(F.col("group").alias("node")).agg(F.count("*").alias("n"), F.min("shard").alias("shard"), movable.alias("movable"))
+    placed = follow_links(places, edges, shards).where("movable").select(F.col("node").alias("group"), F.col("shard").alias("new"))
+    # Large groups and those in several shards stay, so no join gathers their rows.
+    moved = dealt.where("not large").join(placed, "group", "left").withColumn("shard", F.coalesce("new", "shard")).drop("new")
+    return stored(moved.unionByName(dealt.where("large")), "regrouped")
+
+
+def shard(docs: DataFrame, shards: int = 16, links: DataFrame | None = None) -> DataFrame:
     """Deal ``docs`` (doc_id, text) into shards whose row counts differ by one at most.
 
     Documents with equal texts are linked and share a shard. Only a group that no shard has room
-    for is split, into as few pieces as possible. Returns doc_id, size (bytes of the text and 1 more), text_crc32,
+    for is split, into as few pieces as possible. ``links`` (a, b: doc_ids) names further documents
+    that belong together; each group of equal texts moves towards most of those that it is linked
+    with, as long as the shards stay even. Links of null or unknown doc_ids count for nothing. Returns doc_id, size (bytes of the text and 1 more), text_crc32,
     shard and slot (from 0 on within the shard). A null text counts as empty. Repeated rows and
     rows without a doc_id are dealt out like others; an empty table gives no rows.
     """
@@ -104,21 +174,21 @@ def shard(docs: DataFrame, shards: int = 16) -> DataFrame:
     n_rows = facts.count()
     quotas = [n_rows // shards + (k < n_rows % shards) for k in range(shards)]
 
-    columns = ["doc_id", "size", "text_crc32", "shard"]
+    columns = ["doc_id", "size", "text_crc32", "group", "shard", "large"]
     groups = stored(facts.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), "groups")
     is_large = F.col("members") > n_rows / shards * LARGE_GROUP
     pieces, room = place_large([tuple(row) for row in groups.where(is_large).collect()], quotas)
     split = {group for group, first, _, _ in pieces if first > 0}
     places = docs.sparkSession.createDataFrame([(*piece, piece[0] in split) for piece in pieces], "group long, first long, end long, shard int, split boolean")
-    whole = facts.join(F.broadcast(places.where("not split")), "group").select(*columns)
+    whole = facts.join(F.broadcast(places.where("not split")), "group").withColumn("large", F.lit(True)).select(*columns)
     parted = facts.join(F.broadcast(places.where("split").select("group").distinct()), "group", "left_semi")
     parted = numbered(parted, "group", ["doc_id", "text_crc32"], "number", n_rows).join(F.broadcast(places.where("split")), "group")
-    parted = parted.where("number >= first and number < end").select(*columns)
+    parted = parted.where("number >= first and number < end").withColumn("large", F.lit(True)).select(*columns)
 
     linked = facts.join(groups.where(~is_large), "group").withColumnRenamed("group", "node")
     placed = propagate(linked.groupBy("node", F.col("home").alias("shard")).agg(F.count("*").alias("n")), room)
-    settled = linked.join(placed, "node").select(*columns).union(whole).union(parted)
-    alone = facts.join(groups, "group", "left_anti").select("doc_id", "size", "text_crc32", F.lit(None).cast("int").alias("shard"))
+    settled = linked.join(placed, "node").withColumnRenamed("node", "group").withColumn("large", F.lit(False)).select(*columns).union(whole).union(parted)
+    alone = facts.join(groups, "group", "left_anti").withColumn("shard", F.lit(None).cast("int")).withColumn("large", F.lit(False)).select(*columns)
     known = stored(settled.union(alone), "placed")
 
     # Documents without links fill each shard to its quota, and so do groups that found no room; their copies stay side by side.
@@ -128,4 +198,6 @@ def shard(docs: DataFrame, shards: int = 16) -> DataFrame:
     # The number of shards that are full before this row is the shard that it falls into.
     full = sum((F.col("number") >= end).cast("int") for end in ends)
     dealt = stored(known.where("shard is not null").unionByName(rest.withColumn("shard", full).drop("all", "number")), "dealt")
-    return numbered(dealt, "shard", ["doc_id", "text_crc32"], "slot", n_rows)
+    if links is not None:
+        dealt = _regrouped(dealt, links, shards)
+    return numbered(dealt.drop("group", "large"), "shard", ["doc_id", "text_crc32"], "slot", n_rows)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skewaudit.llm import decontamination, fingerprints, language_id, near_duplicates, packing, quality, secret_scan, sharding, token_files, tokens, tool_calls
+from skewaudit.llm import decontamination, fingerprints, language_id, line_links, near_duplicates, packing, quality, secret_scan, sharding, token_files, tokens, tool_calls
 from skewaudit.llm.components import connected_components
 from skewaudit.llm.storage import filesystem
 from skewaudit.llm.tokens import tokenizer_path
@@ -184,6 +184,38 @@ def test_only_groups_larger_than_a_shard_are_split(spark):
     assert pieces == {"half": [50], "most": [90], "more": [30, 100, 100], "few": [3], "pair": [2]}
 
 
+def test_linked_documents_move_together_and_shards_stay_even(spark):
+    # 120 rings of five documents, a hub with many neighbours, documents without links, and links that lead nowhere.
+    rings = [(5 * ring + k, 5 * ring + (k + 1) % 5) for ring in range(120) for k in range(5)]
+    hub = [(600, 601 + k) for k in range(100)]
+    rows = [(k, f"text {k}") for k in range(1600)] + [(2000 + k, "copy") for k in range(40)] + ODD
+    docs = spark.createDataFrame(rows, DOCS)
+    links = spark.createDataFrame([*rings, *rings[:9], *hub, (2000, 1), (None, 3), (7, None), (8, 8), (9, 999_999)], "a long, b long")
+
+    def cut(dealt):
+        shard = dict(zip(dealt.doc_id, dealt.shard))
+        return sum(shard[a] != shard[b] for a, b in rings + hub)
+
+    hashed, dealt = sharding.shard(docs, 8).toPandas(), sharding.shard(docs, 8, links).toPandas()
+    sizes = dealt.groupby("shard").size()
+    assert sorted(dealt.text_crc32) == sorted(hashed.text_crc32) and len(sizes) == 8 and sizes.max() - sizes.min() <= 1
+    assert all(sorted(part.slot) == list(range(len(part))) for _, part in dealt.groupby("shard"))
+    assert dealt[dealt.doc_id >= 2000].shard.nunique() == 1
+    assert cut(hashed) > 550 and cut(dealt) < 0.4 * cut(hashed)
+    assert sharding.shard(docs, 1, links).count() == len(rows)
+
+
+def test_documents_with_a_common_line_are_linked_over_few_steps(spark):
+    line, other = "a line " * 20, "another " * 20
+    rows = [(k, f"start {k}\n{line}\n{line}") for k in range(300)] + [(300, line + "x"), (301, other), (302, f"{other}\nshort"), (303, "short"), (302, f"{other}\nshort"), *ODD[:4]]
+    found = [tuple(row) for row in line_links.shared_lines(spark.createDataFrame(rows, DOCS)).collect()]
+    group = {k: k for k in range(304)}
+    for a, b in found:
+        group = {k: group[b] if g == group[a] else g for k, g in group.items()}
+    assert len({group[k] for k in range(300)}) == 1 and group[301] == group[302] and len(set(group.values())) == 4
+    assert len(found) <= 302
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "kilo mara tine sopa luri bena", "bb": "schrank pfund zwolf kraft sturz", "cc": "vuoi oeuf eaux lieu nuage"}
     rows = [(k, " ".join(prose(k, 40, w)), lang) for lang, w in words.items() for k in range(60)]
