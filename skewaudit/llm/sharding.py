@@ -131,8 +131,8 @@ def follow_links(places: DataFrame, edges: DataFrame, shards: int, rounds: int =
         counts = ready.groupBy(lane).agg(F.count_if("asks").alias("asked"), F.count("*").alias("all"))
         returning = counts.select(*back, F.col("asked").alias("asked_back"), F.col("all").alias("all_back"))
         going = F.least(F.greatest("asked", "asked_back"), "all", "all_back")
-        exchanged = stored(counts.join(returning, lane).select(*lane, "asked", going.alias("going")).where("going > 0"), "exchanged")
-        queue = stored(ready.join(exchanged, lane).withColumn("lane", F.struct(*lane, "asks")), "queue")
+        exchanged = counts.join(returning, lane).select(*lane, "asked", going.alias("going")).where("going > 0")
+        queue = ready.join(exchanged, lane).withColumn("lane", F.struct(*lane, "asks"))
         place = F.col("number") + F.when(F.col("asks"), 0).otherwise(F.col("asked"))
         moved = numbered(queue, "lane", ["loss", "node"], "number", n_nodes).where(place < F.col("going")).select("node", "target")
         places = stored(places.join(moved, "node", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target"), "places")
