@@ -78,12 +78,14 @@ def ingest_decisions(spark: SparkSession, exports: DataFrame, table: str) -> Dat
     read again and written, each as a whole and partitioned by ``batch_id``.
     The commit names them with their state, and of each batch the newest copy
     counts, so running again, or after a stop part-way through, neither skips
-    nor repeats one. No stored row is read to find out what is new.
+    nor repeats one. No stored row is read to find out what is new. The rows of
+    a batch are brought together for writing, and only large amounts are split,
+    so the number of files follows that of the batches.
     """
     schema = exports.schema
     pending = changed_batches(snapshots.commits(spark, table), batch_states(exports, exports.columns))
     if pending:
-        fresh = distinct_decisions(_in_batches(exports, pending)).repartition(BATCH, F.pmod(F.xxhash64(KEY), F.lit(8)))
+        fresh = distinct_decisions(_in_batches(exports, pending)).hint("rebalance", F.col(BATCH))
         snapshots.commit_snapshot(spark, table, fresh, snapshots.next_version(spark, table), {"batches": pending}, partition_by=BATCH)
     newest = {batch: commit["snapshot"] for commit in snapshots.commits(spark, table) for batch in commit["note"]["batches"]}
     stored = spark.createDataFrame([], schema)

@@ -57,3 +57,9 @@ def test_only_changed_batches_are_loaded_again(spark, tmp_path):
         assert rows_of(ingest_decisions(spark, df, table)) == [(1, "a", 1.0), (2, "b", 1.0), (2, "other", 1.0), (3, "c", None), (4, "d", 1.0)]
     found = snapshots.commits(spark, table)
     assert [sorted(commit["note"]["batches"]) for commit in found] == [["1", "2", "None"], ["2", "3"]]
+
+
+def test_a_small_batch_is_one_file(spark, tmp_path):
+    rows = [row(k, k % 3, 1, "declined") for k in range(600)]
+    assert ingest_decisions(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path / "decisions")).count() == 600
+    assert len(list((tmp_path / "decisions").rglob("*.parquet"))) == 3
