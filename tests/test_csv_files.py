@@ -3,6 +3,7 @@
 from skewaudit import audit
 from skewaudit.plans.files import audit_csv_file
 from skewaudit.sources.csv_files import read_csv
+from skewaudit.sources.csv_text import column_types
 
 
 def test_types_and_missing_values(spark, tmp_path):
@@ -54,3 +55,10 @@ def test_a_failed_explanation_stays_on_its_row_and_reaches_the_review(spark, tmp
     assert rows["town"].explanation is None and rows["sex"].biased and not rows["town"].biased
     review = found.review.first()
     assert review.verdict == "not usable: no explanation names sex" and "no answer" in review.prompt and "collect more rows" in review.prompt
+
+
+def test_types_are_found_without_sorting_all_cells(spark):
+    cells = spark.createDataFrame([(1, 1, "a", "5"), (1, 1, "a", "6"), (1, 2, "b", None)], "upload_id long, column_position int, column_name string, value string")
+    types = column_types(cells)
+    assert {(row["column_name"], row["type"], row["n_records"]) for row in types.collect()} == {("a", "bigint", 2), ("b", "double", 1)}
+    assert "Sort" not in types._jdf.queryExecution().executedPlan().toString()
