@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skewaudit.llm.storage import stored
 from skewaudit.llm.words import chunks
 
 #: Letters become one of 63 symbols, all else becomes symbol 0, and a run of it counts once. So
@@ -175,59 +176,74 @@ def _labelled(examples: DataFrame) -> DataFrame:
     return examples.select(F.col("lang").alias("language"), "text").where("language is not null and text is not null")
 
 
-def _share_of_texts(share: float, seed: int) -> Column:
-    """True for about this share of all texts; copies of a text are on the same side."""
-    return F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000
+def _first_half() -> Column:
+    """True for about half of all texts; copies of a text are on the same side."""
+    return F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < 500_000
 
 
-def _fit(examples: DataFrame) -> LanguageModels:
+def _counts(examples: DataFrame) -> pd.DataFrame:
     counts = examples.mapInArrow(_count, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     # At most 64 ** ORDER sequences for each language.
-    return LanguageModels.fit(counts.toPandas())
+    return counts.toPandas()
 
 
-def _calibrate(model: LanguageModels, examples: DataFrame, rows: int) -> LanguageModels:
-    """Set what fits from about ``rows`` of ``examples``, none of which the model has counted.
+def _recognise(batches: Iterator[pa.RecordBatch], model: LanguageModels) -> Iterator[pa.RecordBatch]:
+    """Cross-entropy and certainty of the texts to which the model gives their own label."""
+    for batch in batches:
+        at = 0
+        for texts in chunks(text.as_py() for text in batch.column("text")):
+            found, rows = model.predict(texts), batch.slice(at, len(texts))
+            at += len(texts)
+            own = (found["n_symbols"] > 0) & (found["lang_pred"] == np.array(rows.column("language").to_pylist(), dtype=object))
+            columns = [rows.column("language"), rows.column("text_hash"), pa.array(found["entropy"]), pa.array(certainty(found["n_symbols"].to_numpy()))]
+            yield pa.RecordBatch.from_arrays(columns, ["language", "text_hash", "entropy", "certainty"]).filter(pa.array(own.to_numpy(bool)))
 
-    Only texts that the model gives their own label count, and copies count once. The limit of a language is its median
-    excess over the usual cross-entropy and LIMIT times the distance from there to the upper
-    quartile, so rubbish among the examples doesn't move it unless it is a large part of them.
-    """
+
+def _recognised(model: LanguageModels, examples: DataFrame) -> DataFrame:
+    """Those of ``examples`` that ``model``, which has counted none of them, gives their own label. Copies count once."""
+    schema = "language string, text_hash long, entropy double, certainty double"
     if not model.languages:
-        return model
-    share = rows / max(examples.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0], 1)
-    label = F.array_position(F.array(*map(F.lit, model.languages)), F.col("language")) - 1
-    sample = examples.where(_share_of_texts(share, 1)).select(label.alias("label"), "text").distinct()
-    known = sample.mapInArrow(partial(_predict, model=model), PREDICTIONS).where("n_symbols > 0").toPandas()
-    known = known[known["lang_pred"] == np.array([*model.languages, None], dtype=object)[known["doc_id"]]]
-    if known.empty:
-        return model
-    groups = [known[known["lang_pred"] == language] for language in model.languages]
-    model.usual = np.array([(group if len(group) else known)["entropy"].median() for group in groups])
-    known["excess"] = (known["entropy"] - model.usual[known["doc_id"]]) * certainty(known["n_symbols"])
+        return examples.sparkSession.createDataFrame([], schema)
+    hashed = examples.select("language", F.xxhash64("text").alias("text_hash"), "text")
+    return hashed.mapInArrow(partial(_recognise, model=model), schema).dropDuplicates(["language", "text_hash"])
 
-    def limit(excess: pd.Series) -> float:
-        middle, upper = excess.quantile([0.5, 0.75])
-        return middle + LIMIT * (upper - middle)
 
-    common = limit(known["excess"])
-    own = known.groupby("doc_id")["excess"]
-    model.tolerance = np.array([limit(own.get_group(k)) if len(groups[k]) >= FEWEST else common for k in range(len(groups))])
+def _calibrate(model: LanguageModels, known: DataFrame) -> LanguageModels:
+    """Set what fits from all ``known`` texts, as :func:`_recognised` gives them.
+
+    The limit of a language is its median excess over the usual cross-entropy and LIMIT times the distance from there to
+    the upper quartile, so rubbish among the examples doesn't move it unless it is a large part of them. Figures are
+    rounded, which bounds the number of different ones that a quantile is found among.
+    """
+    known = stored(known, "known-languages")
+    # A row per language, and one for all of them without a name.
+    usual = {row["language"]: row["usual"] for row in known.rollup("language").agg(F.percentile(F.round("entropy", 4), 0.5).alias("usual")).collect()}
+    if usual.get(None) is None:
+        return model
+    model.usual = np.array([usual.get(language, usual[None]) for language in model.languages])
+    own = known.sparkSession.createDataFrame([(language, value) for language, value in usual.items() if language is not None], "language string, usual double")
+    excess = F.round((F.col("entropy") - F.col("usual")) * F.col("certainty"), 3)
+    spread = known.join(F.broadcast(own), "language").rollup("language").agg(F.count("*").alias("n"), F.percentile(excess, [0.5, 0.75]).alias("quartiles"))
+    limits = {row["language"]: (row["n"], row["quartiles"][0] + LIMIT * (row["quartiles"][1] - row["quartiles"][0])) for row in spread.collect()}
+    common = limits[None][1]
+    model.tolerance = np.array([limit if n >= FEWEST else common for n, limit in (limits.get(language, (0, common)) for language in model.languages)])
     return model
 
 
-def train(examples: DataFrame, calibration_rows: int = 5000) -> LanguageModels:
+def train(examples: DataFrame) -> LanguageModels:
     """Language models from ``examples`` (text, lang); rows without either don't count.
 
-    About ``calibration_rows`` texts, but no more than a fifth, are not counted for the models.
-    They set how far a text that fits may exceed its language's usual cross-entropy, where a
-    short text may exceed it by more than a long one. Without any letters to learn from, there
-    is no language and every text is unknown.
+    All texts are counted for the models. All of them also set how far a text that fits may
+    exceed its language's usual cross-entropy, where a short text may exceed it by more than a
+    long one: a text that was counted always seems likely, so each half of the texts is judged by models of
+    the other half. Without any letters to learn from, there is no language and every text is unknown.
     """
-    examples = _labelled(examples)
-    texts = examples.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
-    aside = _share_of_texts(min(0.2, calibration_rows / max(texts, 1)), 2)
-    return _calibrate(_fit(examples.where(~aside)), examples.where(aside), calibration_rows)
+    examples, first = _labelled(examples), _first_half()
+    one, other = examples.where(first), examples.where(~first)
+    counts = [_counts(half) for half in (one, other)]
+    by_one, by_other = map(LanguageModels.fit, counts)
+    model = LanguageModels.fit(pd.concat(counts).groupby(["language", "gram"], as_index=False)["n"].sum())
+    return _calibrate(model, _recognised(by_one, other).unionByName(_recognised(by_other, one)))
 
 
 def identify(docs: DataFrame, model: LanguageModels) -> DataFrame:
@@ -263,11 +279,11 @@ def keep_identified(docs: DataFrame, model: LanguageModels, unjudged: frozenset[
     return docs.mapInArrow(partial(_keep, model=model, unjudged=unjudged), docs.schema) if model.languages else docs.where(F.col("lang").isin(*unjudged))
 
 
-def keep_explained(docs: DataFrame, calibration_rows: int = 5000) -> DataFrame:
+def keep_explained(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (text, lang and others) that the rest of the same table explains, with the language found as ``lang``.
 
     A text that was counted for a model always seems likely to it. So the texts are halved, and
-    each half is judged by models that have counted the other half only. Labels of fewer than
+    each half is judged by models that have counted all of the other half, and no text of its own. Labels of fewer than
     twice FEWEST rows are too rare to learn from, so their texts are not judged. Without any label
     there is nothing to judge by, and all rows stay.
     """
@@ -276,8 +292,9 @@ def keep_explained(docs: DataFrame, calibration_rows: int = 5000) -> DataFrame:
     if not rows:
         return docs
     rare = frozenset(language for language, n in rows.items() if n < 2 * FEWEST)
-    first = F.coalesce(_share_of_texts(0.5, 3), F.lit(False))
+    first = _first_half()
     one, other = docs.where(first), docs.where(~first)
-    by_one = _calibrate(_fit(_labelled(one)), _labelled(other), calibration_rows)
-    by_other = _calibrate(_fit(_labelled(other)), _labelled(one), calibration_rows)
+    by_one, by_other = (LanguageModels.fit(_counts(_labelled(half))) for half in (one, other))
+    _calibrate(by_one, _recognised(by_one, _labelled(other)))
+    _calibrate(by_other, _recognised(by_other, _labelled(one)))
     return keep_identified(one, by_other, rare).unionByName(keep_identified(other, by_one, rare))

@@ -252,6 +252,13 @@ def test_texts_without_labels_or_in_a_rare_language_stay(spark):
     assert language_id.keep_explained(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 202
 
 
+def test_every_text_counts_for_its_language(spark):
+    # Made-up strings of letters, most of whose sequences no other text has.
+    texts = ["".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for k in range(80)]
+    model = language_id.train(spark.createDataFrame([(text, "aa") for text in texts], "text string, lang string"))
+    assert set(language_id.letter_sequences(texts)[0].tolist()) == set(model.grams[-1].tolist())
+
+
 def test_emoji_are_no_letters():
     assert not language_id.letter_sequences(["\U0001f389\U0001f600 \U000e0041"])[0].any() and language_id.letter_sequences(["\U00020000"])[0].any()
 
