@@ -118,19 +118,15 @@ def plain_findings(found: DataFrame) -> DataFrame:
     return whole.unionByName(cut.withColumns(_shape() | context))
 
 
-def train(findings: DataFrame, most_rows: int = 20_000, trees: int = 30, depth: int = 6) -> PipelineModel | None:
-    """A forest from ``findings``: FEATURES and ``label`` (1: a secret, 0: none).
+def train(findings: DataFrame, trees: int = 30, depth: int = 6) -> PipelineModel | None:
+    """A forest from all ``findings``: FEATURES and ``label`` (1: a secret, 0: none).
 
-    If there are more than ``most_rows``, a random share of about that many is used. Without two
-    kinds of labels there is nothing to learn, and the result is None.
+    Without two kinds of labels there is nothing to learn, and the result is None.
     """
-    counts = {row["label"]: row["n"] for row in findings.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(counts) < 2:
+    if findings.select("label").distinct().count() < 2:
         return None
-    share = most_rows / sum(counts.values())
-    sample = findings.where(F.pmod(F.xxhash64("candidate", "row"), F.lit(1_000_000)) < share * 1_000_000) if share < 1 else findings
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, labelCol="label").fit(vectors.transform(sample))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, labelCol="label").fit(vectors.transform(findings))
     return PipelineModel([vectors, forest])
 
 

@@ -259,6 +259,14 @@ def test_every_text_counts_for_its_language(spark):
     assert set(language_id.letter_sequences(texts)[0].tolist()) == set(model.grams[-1].tolist())
 
 
+def test_every_finding_counts_for_the_forest(spark):
+    features = [(F.col("id") % (k + 2)).cast("double").alias(name) for k, name in enumerate(secret_scan.FEATURES)]
+    findings = spark.range(40_000).select(F.col("id").alias("row"), F.col("id").cast("string").alias("candidate"), *features, (F.col("id") % 2).cast("double").alias("label"))
+    forest = secret_scan.train(findings, trees=2, depth=1).stages[-1]
+    # Each tree draws as many findings as there are, give or take a few hundred.
+    assert all(abs(tree._call_java("rootNode").impurityStats().count() - 40_000) < 2000 for tree in forest.trees)
+
+
 def test_emoji_are_no_letters():
     assert not language_id.letter_sequences(["\U0001f389\U0001f600 \U000e0041"])[0].any() and language_id.letter_sequences(["\U00020000"])[0].any()
 
