@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewaudit.llm.storage import stored
-from skewaudit.llm.tokens import Encoder
+from skewaudit.llm.tokens import shared_encoder
 
 PIECES = "doc_id long, doc_tokens long, start long, length int, size int, part int, nth long, ids binary"
 
@@ -29,7 +29,7 @@ Pattern = tuple[tuple[int, int], ...]  # (length, times), in descending order of
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, unit: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, seen, part = Encoder(tokenizer, end_id), Counter(), TaskContext.get().partitionId()
+    encoder, seen, part = shared_encoder(tokenizer, end_id), Counter(), TaskContext.get().partitionId()
     names = [column.split()[0] for column in PIECES.split(", ")]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
     for batch in batches:

@@ -105,6 +105,19 @@ def test_segments_give_the_ids_of_whole_texts(monkeypatch, plain):
     assert list(encoder.encode(texts)) == [np.array([*e.ids, 0], dtype="<u4").tobytes() for e in whole]
 
 
+def test_words_are_encoded_once_whatever_marks_surround_them():
+    # Made-up texts: the same words between many marks.
+    words, marks = [f"w{chr(97 + k)}" for k in range(20)], [", ", "\n", ") ", "* ", "-", " (", "\u00e9. ", "\u00d7", "'s ", "'", " \n", "\n\n", "<|endoftext|>"]
+    texts = [mark.join(random.Random(k).sample(words, 20)) for k in range(50) for mark in marks[:4]]
+    encoder = tokens.Encoder(tokenizer_path())
+    found = list(encoder.encode(texts))
+    assert len(encoder.known) < 3 * len(words)
+    texts += [mark.join(words) for mark in marks]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [*found, *encoder.encode(texts[len(found) :])] == [np.array([*e.ids, 0], dtype="<u4").tobytes() for e in whole]
+    assert tokens.shared_encoder(tokenizer_path()) is tokens.shared_encoder(tokenizer_path())
+
+
 def test_sequences_hold_every_id_once_with_little_padding(copies):
     pieces = packing.pack(copies, tokenizer_path(), capacity=256).toPandas()
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
