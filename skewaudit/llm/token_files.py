@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewaudit.llm.storage import filesystem, new_folder, stored
-from skewaudit.llm.tokens import Encoder
+from skewaudit.llm.tokens import shared_encoder
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
@@ -91,7 +91,7 @@ class TokenFile:
 
 
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    part, encoder, writer, n_ids = TaskContext.get().partitionId(), Encoder(tokenizer, end_id), None, 0
+    part, encoder, writer, n_ids = TaskContext.get().partitionId(), shared_encoder(tokenizer, end_id), None, 0
     files, path = filesystem(folder)
     # Each attempt of a task has a file of its own; the manifest names those that count.
     name = f"part-{part:05d}-{uuid.uuid4().hex}.ids.zst"
