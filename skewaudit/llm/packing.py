@@ -44,7 +44,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, un
                 rows.append((doc_id, len(ids) // 4, k // 4, length, size, part, seen[kind], piece))
                 seen[kind] += 1
                 held += len(piece)
-            if held > 8_000_000:
+            if held > 2_000_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                 rows, held = [], 0
         if rows:
