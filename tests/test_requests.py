@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from skewaudit.operators.cells import count_cells, count_cells_by_outcome
 from skewaudit.plans import requests
 from skewaudit.sources import snapshots
 
@@ -39,3 +40,24 @@ def test_every_request_gets_one_status_row(spark, folder):
     assert requests.audit_request_ledger(spark, folder).count() == 9 and len(snapshots.commits(spark, root)) == before
     findings = requests.run_audit_requests(spark, folder)
     assert {(row.request_id, row["count"]) for row in findings.groupBy("request_id").count().collect()} == {(10, 3), (11, 3), (14, 1)}
+
+
+def test_requests_for_the_same_outcome_share_one_audit_of_an_upload(spark, folder, monkeypatch):
+    asked = [(k, "upload", 1, "ok" if k < 4 else None, ["ok"] if k == 3 else None, None, datetime(2024, 1, k)) for k in range(1, 5)]
+    schema = "request_id long, dataset string, upload_id long, target_col string, ignore_cols array<string>, bias_threshold double, requested_at timestamp"
+    counted, measure = [], requests.column_measures
+    monkeypatch.setattr(requests, "column_measures", lambda cells, **how: counted.append(cells.where("column_name = 'sex'").agg({"n": "sum"}).first()[0]) or measure(cells, **how))
+    found = requests._upload_findings(requests._cells(spark, folder), requests._settings(spark.createDataFrame(asked, schema))).collect()
+    assert counted == [60]  # 30 records, with the outcome and without one
+    assert {row.request_id for row in found if row.column_name == "sex" and row.dominant_share == 0.9} == {1, 2, 3, 4}
+
+
+def test_cells_of_several_outcomes_are_those_of_each(spark):
+    rows = [("f" if k % 3 else None, "x" if k % 5 else "y", None if k % 7 == 0 else k % 2, k) for k in range(40)]
+    table = spark.createDataFrame(rows, "sex string, grade string, ok int, k int")
+    columns = ["sex", "grade", "k"]
+    found = count_cells_by_outcome(table, columns, ["ok", "grade"])
+    for target in (None, "ok", "grade"):
+        one = count_cells(table, [c for c in columns if c != target], target)
+        own = found.where(found["target_key"] == (target or "")).select(*one.columns)
+        assert sorted(map(repr, own.collect())) == sorted(map(repr, one.collect()))
