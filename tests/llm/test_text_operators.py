@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -296,6 +297,18 @@ def test_the_pipeline_keeps_one_of_repeated_rows(spark):
     assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3, 4]
 
 
+def test_pipeline_stages_hand_texts_to_python_in_small_batches(spark, monkeypatch):
+    def sizes(docs):
+        return docs.mapInArrow(lambda batches: (batch.slice(0, 1).set_column(0, "doc_id", pa.array([batch.num_rows])) for batch in batches), docs.schema)
+
+    monkeypatch.setattr(language_id, "keep_explained", sizes)
+    usual = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    docs = spark.range(2500).coalesce(1).selectExpr("id doc_id", "'some text' text")
+    found = dict(corpus_pipeline.STAGES)["language"](spark, docs, "").collect()
+    assert sorted(row.doc_id for row in found) == [500, 1000, 1000]
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == usual
+
+
 def test_quality_of_held_out_rows():
     draw = random.Random(5)
     good = [" ".join(prose(k, draw.randrange(5, 200))).capitalize() + "." for k in range(150)]
