@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skewaudit.llm.storage import settled
+
 #: A word is a run of digits, a to z and all characters beyond ASCII.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: One character between words of a text whose capitals still stand.
@@ -94,14 +96,16 @@ def hit_words(spans: Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """``docs`` without the documents that repeat a passage of an item; all columns stay."""
-    found = find_passages(docs, items, width).where(F.size("spans") > 0).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
+    # Written first, so that Spark knows how few they are and needn't shuffle all texts to join them.
+    found = settled(lambda: find_passages(docs, items, width).where(F.size("spans") > 0).select("doc_id", "text_hash"), "contaminated")
+    found = found.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
     hit = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["hit_hash"])
     return docs.join(found, hit, "left_anti")
 
 
 def cut_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """doc_id and text of every document, without the words that repeat a passage and the gaps behind them."""
-    found = find_passages(docs, items, width).where(F.size("spans") > 0).select("doc_id", "text_hash", "spans").distinct()
+    found = settled(lambda: find_passages(docs, items, width).where(F.size("spans") > 0).select("doc_id", "text_hash", "spans").distinct(), "passages")
     found = found.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), F.col("spans").alias("cut: spans"))
     hit = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["hit_hash"])
     word_start = f"(?<={GAP_CHARACTER})(?!{GAP_CHARACTER})"

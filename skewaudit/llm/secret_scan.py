@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skewaudit.llm.storage import stored
+from skewaudit.llm.storage import settled, stored
 
 CANDIDATE = "[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Words that announce a secret, and words that announce a harmless identifier.
@@ -163,7 +163,8 @@ def _mask(text: Column, secret: Column) -> Column:
 
 def mask_secrets(docs: DataFrame, dictionary: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """doc_id and text of every document of ``docs``, with MARK in place of each secret."""
-    found = find_secrets(docs, dictionary, findings).where(F.size("secrets") > 0).distinct()
+    # Written first, so that Spark knows how few they are and needn't shuffle all texts to join them.
+    found = settled(lambda: find_secrets(docs, dictionary, findings).where(F.size("secrets") > 0).select("doc_id", "text_hash", "secrets").distinct(), "secrets")
     # Names that no column of the documents is likely to have.
     found = found.select(F.col("doc_id").alias("secrets: doc_id"), F.col("text_hash").alias("secrets: text"), F.col("secrets").alias("secrets: found"))
     hit = docs["doc_id"].eqNullSafe(found["secrets: doc_id"]) & (F.xxhash64(docs["text"]) == found["secrets: text"])

@@ -3,6 +3,7 @@
 All texts, tokens and tool calls are made up for the tests.
 """
 
+import glob
 import json
 import random
 import re
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skewaudit.llm import decontamination, fingerprints, language_id, line_links, near_duplicates, packing, quality, secret_scan, sharding, token_files, tokens, tool_calls
 from skewaudit.llm.components import connected_components
-from skewaudit.llm.storage import filesystem
+from skewaudit.llm.storage import filesystem, settled, stored
 from skewaudit.llm.tokens import tokenizer_path
+from skewaudit.session import state_folder
 
 DOCS = "doc_id long, text string"
 ODD = [(None, "a row without an id"), (1, None), (2, ""), (3, "  \n\t "), (4, "word"), (4, "word"), (5, "é ü <|endoftext|> don't  stop　 ñ€, x"), (6, "x" * 5000)]
@@ -309,6 +311,35 @@ def test_pipeline_stages_hand_texts_to_python_in_small_batches(spark, monkeypatc
     assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == usual
 
 
+def tables_left(spark) -> dict[str, list[str]]:
+    """The stored tables and their columns."""
+    folders = glob.glob(f"{state_folder(spark, 'work').removeprefix('file:')}/*")
+    return {folder: spark.read.parquet(folder).columns for folder in folders if glob.glob(f"{folder}/*.parquet")}
+
+
+def test_a_settled_table_outlives_those_on_the_way(spark):
+    before = set(tables_left(spark))
+
+    def make():
+        inner = settled(lambda: stored(stored(spark.range(5), "one").where("id > 1"), "two"), "inner")
+        return inner.where("id > 2")
+
+    assert sorted(row.id for row in settled(make, "result").collect()) == [3, 4]
+    assert len(set(tables_left(spark)) - before) == 1
+
+
+def test_pipeline_stages_leave_no_copies_of_the_texts(spark, tmp_path):
+    spark.createDataFrame([(1, " ".join(prose(1, 30)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(k, " ".join(prose(k, 40)), "aa", 0) for k in (1, 2, 3, 4)] + [(5, " ".join(prose(2, 40)), "aa", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    before = set(tables_left(spark))
+    for name in ("near duplicates", "benchmark passages", "secrets"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    # Document 5 is a copy of 2, and document 1 begins with the passage.
+    assert sorted((row.doc_id, row.text) for row in docs.collect()) == [(k, text) for k, text, *_ in rows[1:4]]
+    assert not [folder for folder, columns in tables_left(spark).items() if folder not in before and "text" in columns]
+
+
 def test_quality_of_held_out_rows():
     draw = random.Random(5)
     good = [" ".join(prose(k, draw.randrange(5, 200))).capitalize() + "." for k in range(150)]
